@@ -90,22 +90,22 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
 
     firsts = (order_rows.select("batch_id", "received_at").unionByName(line_rows.select("batch_id", "received_at"))
               .groupBy("batch_id").agg(F.min("received_at").alias("first_at")))
-    batches = run.save(dense_positions(firsts, ["first_at", "batch_id"]), "batches")
-    positions = batches.select("batch_id", "pos")
-    run.positions = batches.count()
+    positions = dense_positions(firsts, ["first_at", "batch_id"]).select("batch_id", "pos")
 
     orders = run.save(_flag_orders(order_rows.join(positions, "batch_id"), state), "orders")
     lines = run.save(_flag_lines(line_rows.join(positions, "batch_id"), orders, state), "lines")
-    static = run.save(_static_counts(positions, orders, lines), "static")
+    static_bad = _any([F.col(r) > 0 for r in _STATIC_RULES])
+    static = run.save(_static_counts(orders.select("batch_id", "pos").unionByName(lines.select("batch_id", "pos"))
+                                     .distinct(), orders, lines)
+                      .withColumn("s", F.when(static_bad, F.lit(0)).cast("int")), "static")
+    summary = static.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s").isNull()).alias("unknown")).first()
+    run.positions, unknown = summary["n"], summary["unknown"]
 
     order_events, item_events, demand = _coupling_events(run, orders, lines, state)
     run.has_order_events = not order_events.isEmpty()
     run.has_item_events = not item_events.isEmpty()
 
-    static_bad = _any([F.col(r) > 0 for r in _STATIC_RULES])
-    status = run.save(static.select("batch_id", "pos", F.when(static_bad, F.lit(0)).cast("int").alias("s")),
-                      "status-0")
-    unknown = status.where(F.col("s").isNull()).count()
+    status = static.select("batch_id", "pos", "s")
     rounds = 0
     while unknown > 0:
         rounds += 1
@@ -126,7 +126,7 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
         raise RuntimeError(f"{inconsistent} violations found in applied batches")
 
     applied = status.where("s = 1").select("batch_id")
-    return _outputs(run, status, applied, orders, lines, state, violations, rounds)
+    return _outputs(status, applied, orders, lines, state, violations, rounds)
 
 
 # ---------------------------------------------------------------- static rules
@@ -295,9 +295,9 @@ def _exact_violations(run: _Run, status: DataFrame, static: DataFrame, orders: D
 
 # ---------------------------------------------------------------- outputs
 
-def _outputs(run: _Run, status: DataFrame, applied: DataFrame, orders: DataFrame, lines: DataFrame,
+def _outputs(status: DataFrame, applied: DataFrame, orders: DataFrame, lines: DataFrame,
              state: ShopState, violations: DataFrame, rounds: int) -> BatchRun:
-    static = run.save(status.select("batch_id", (F.col("s") == 1).alias("applied")), "applied")
+    static = status.select("batch_id", (F.col("s") == 1).alias("applied"))
     per_order = orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_o"))
     per_line = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_l"),
                                              F.coalesce(F.sum("quantity"), F.lit(0)).alias("_u"))

@@ -53,11 +53,19 @@ def lower_email(column: str = "email") -> Column:
 
 def flag_in_parent(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column,
                    flag: str) -> DataFrame:
-    """Add boolean ``flag``: the child's non-null key occurs among the parent's keys."""
-    keys = (parent.select(parent_key.alias("_pk")).where(F.col("_pk").isNotNull())
-            .distinct().withColumn(flag, F.lit(True)))
-    joined = child.withColumn("_ck", child_key).join(keys, F.col("_ck") == F.col("_pk"), "left")
-    return joined.drop("_ck", "_pk").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    """Add boolean ``flag``: the child's non-null key occurs among the parent's keys.
+
+    The child's distinct keys are joined to the parent first.  When the child is
+    an incoming batch, its keys are small and Spark broadcasts them, so the
+    parent table is only scanned, never shuffled; the (small) set of keys found
+    is then joined back to the child rows.  Large children fall back to
+    sort-merge joins on their own.
+    """
+    wanted = child.select(child_key.alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    found = (parent.select(parent_key.alias("_k")).join(wanted, "_k", "inner").distinct()
+             .withColumn(flag, F.lit(True)))
+    joined = child.withColumn("_k", child_key).join(found, "_k", "left")
+    return joined.drop("_k").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def flag_repeated(df: DataFrame, keys: list[Column], flag: str) -> DataFrame:

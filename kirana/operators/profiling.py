@@ -42,16 +42,21 @@ def shape(df: DataFrame) -> DataFrame:
         "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
 
 
+def literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A small DataFrame of literal rows built inside the JVM (no Python workers)."""
+    structs = [F.struct(*[F.lit(v).alias(k) for k, v in row.items()]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def column_names(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column: position from 1 and the column name, in table order."""
-    rows = [(i + 1, name) for i, name in enumerate(df.columns)]
-    return spark.createDataFrame(rows, "position int, column_name string")
+    return literal_rows(spark, [{"position": i + 1, "column_name": name} for i, name in enumerate(df.columns)])
 
 
 def column_types(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column: name and Spark SQL simple type name, in table order."""
-    rows = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    return literal_rows(spark, [{"column_name": f.name, "data_type": f.dataType.simpleString()}
+                                for f in df.schema.fields])
 
 
 def column_info(df: DataFrame) -> DataFrame:

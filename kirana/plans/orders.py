@@ -26,22 +26,24 @@ def shop_state(spark: SparkSession, folder: str) -> ShopState:
 
 
 def run_order_batches(spark: SparkSession, folder: str, out_dir: str | None = None,
-                      chunk_rows: int = 100_000) -> BatchRun:
-    """Decide every batch, write the new shop tables and the refused batches'
-    violations under ``out_dir``, and return the run with its outputs read
-    back from there."""
+                      chunk_rows: int = 100_000, write_tables: bool = True) -> BatchRun:
+    """Decide every batch, write the decisions, the refused batches' violations
+    and (with ``write_tables``) the new purchases, purchase_lines and products
+    tables under ``out_dir``; return the run with its outputs."""
     out = (out_dir or scratch_dir(spark, "order-batches")).rstrip("/")
     run = apply_batches(read_table(spark, folder, "order_intake"), read_table(spark, folder, "line_intake"),
                         shop_state(spark, folder), f"{out}/work", chunk_rows)
+    outputs = {"decisions": run.decisions, "refused_violations": run.violations}
+    if write_tables:
+        outputs.update(purchases=run.purchases, purchase_lines=run.purchase_lines, products=run.products)
     written = {}
-    for name, df in (("decisions", run.decisions), ("purchases", run.purchases),
-                     ("purchase_lines", run.purchase_lines), ("products", run.products),
-                     ("refused_violations", run.violations)):
+    for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         written[name] = spark.read.parquet(f"{out}/{name}")
     return BatchRun(decisions=written["decisions"], violations=written["refused_violations"],
-                    purchases=written["purchases"], purchase_lines=written["purchase_lines"],
-                    products=written["products"], rounds=run.rounds)
+                    purchases=written.get("purchases", run.purchases),
+                    purchase_lines=written.get("purchase_lines", run.purchase_lines),
+                    products=written.get("products", run.products), rounds=run.rounds)
 
 
 def apply_order_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +53,7 @@ def apply_order_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_after_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: stock as stored and after every applied batch."""
-    run = run_order_batches(spark, folder)
+    run = run_order_batches(spark, folder, write_tables=False)
     old = read_table(spark, folder, "products").select("product_id", F.col("stock_qty").alias("old_stock"))
     new = run.products.select("product_id", F.col("stock_qty").alias("new_stock"))
     return old.join(new, "product_id").select("product_id", "old_stock", "new_stock")
@@ -59,7 +61,7 @@ def stock_after_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def refused_batch_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per refused batch and failed rule: the number of offending rows."""
-    return run_order_batches(spark, folder).violations
+    return run_order_batches(spark, folder, write_tables=False).violations
 
 
 def reduce_stock_by_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 END_OF_INPUT = 2 ** 62
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, built inside the JVM."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class EpochTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,7 +48,7 @@ class EpochTables:
         ``only``); empty if nothing was written."""
         full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
         if not self._exists(name):
-            df = self.spark.createDataFrame([], full)
+            df = empty_frame(self.spark, full)
         else:
             df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
         if before is not None:
@@ -99,5 +104,8 @@ def record_progress(tables: EpochTables, epoch: int, waiting: DataFrame, seen: d
     """Write the carry and then the progress rows of ``epoch`` (the progress rows
     last, so a crash between the two is simply replayed)."""
     tables.write(waiting, "carry", epoch)
-    rows = [(source, t) for source, t in sorted(seen.items())]
-    tables.write(tables.spark.createDataFrame(rows, _PROGRESS), "progress", epoch)
+    rows = [F.struct(F.lit(source).alias("source"), F.lit(t).cast("timestamp").alias("max_seen"))
+            for source, t in sorted(seen.items())]
+    progress = (tables.spark.range(1).select(F.inline(F.array(*rows))) if rows
+                else empty_frame(tables.spark, _PROGRESS))
+    tables.write(progress, "progress", epoch)

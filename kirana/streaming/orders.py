@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from kirana.operators.batches import ShopState, apply_order_batches
 from kirana.session import scratch_dir
 from kirana.sources.tables import PURCHASE_LINES, PURCHASES, read_table
-from kirana.streaming.epochs import END_OF_INPUT, EpochTables, record_progress, split_ready
+from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready
 
 ORDER_HORIZON_SECONDS = 5 * 24 * 3600
 DECISION_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("applied", T.BooleanType()),
@@ -82,7 +82,7 @@ class OrderBatchStream:
             if ready.isEmpty():
                 for name, schema in (("decisions", DECISION_SCHEMA), ("violations", VIOLATION_SCHEMA),
                                      ("applied_orders", self.order_struct), ("applied_lines", self.line_struct)):
-                    self.tables.write(self.spark.createDataFrame([], schema), name, epoch)
+                    self.tables.write(empty_frame(self.spark, schema), name, epoch)
             else:
                 state = self._state_before(epoch)
                 run = apply_order_batches(orders, lines, state, f"{self.out}/engine/epoch={epoch}", self.chunk_rows)
@@ -119,7 +119,7 @@ class OrderBatchStream:
 
     def finish(self) -> None:
         """Decide every batch still waiting; call once the input has ended."""
-        self.decide(self.spark.createDataFrame([], self.stream_schema), END_OF_INPUT)
+        self.decide(empty_frame(self.spark, self.stream_schema), END_OF_INPUT)
 
     def decisions(self) -> DataFrame:
         return self.tables.read("decisions", DECISION_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kirana.operators.intake import validate_signups
 from kirana.session import scratch_dir
 from kirana.sources.tables import BUYERS, read_table
-from kirana.streaming.epochs import END_OF_INPUT, EpochTables, record_progress, split_ready
+from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready
 
 SIGNUP_HORIZON_SECONDS = 10 * 60
 RESULT_COLUMNS = ["batch_id", "customer_id", "email", "accepted", "reasons"]
@@ -60,7 +60,7 @@ class SignupStream:
 
     def finish(self) -> None:
         """Judge every batch still waiting; call once the input has ended."""
-        self.judge(self.spark.createDataFrame([], self.schema), END_OF_INPUT)
+        self.judge(empty_frame(self.spark, self.schema), END_OF_INPUT)
 
     def verdicts(self) -> DataFrame:
         schema = self.spark.read.parquet(self.tables.path("verdicts")).drop("epoch").schema
