@@ -260,6 +260,33 @@ def catalog_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile_report(typed, imputation.exact_median(typed, MEDIAN_COLUMN))
 
 
+def seller_listing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller (a missing seller is its own group): listing rows, distinct
+    listing codes, mean present rating and rows without reviews.  Partial
+    aggregation keeps a seller with a large share of the rows cheap."""
+    typed = _typed(spark, folder)
+    return typed.groupBy("seller_name").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.countDistinct("listing_code").alias("distinct_listings"),
+        F.avg("rating").alias("mean_rating"),
+        F.count_if(F.col("what_customers_said").isNull()).alias("missing_reviews"))
+
+
+def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings captured at more than one time: first and latest capture with the
+    rating seen at each (exact repeated rows are one capture; where rows of one
+    capture time disagree, a present rating wins over a missing one)."""
+    typed = _typed(spark, folder)
+    t, r = F.col("captured_at"), F.col("rating")
+    first = F.struct(t.alias("t"), r.isNull().alias("gap"), r.alias("r"))
+    last = F.struct(t.alias("t"), r.isNotNull().alias("has"), r.alias("r"))
+    per_listing = typed.groupBy("listing_code").agg(
+        F.countDistinct("captured_at").alias("captures"), F.min(first).alias("_first"), F.max(last).alias("_last"))
+    return per_listing.where(F.col("captures") > 1).select(
+        "listing_code", "captures", F.col("_first.t").alias("first_captured_at"), F.col("_first.r").alias("first_rating"),
+        F.col("_last.t").alias("latest_captured_at"), F.col("_last.r").alias("latest_rating"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw table registered as the view fashion_listings.  It states
 # the same results independently of the Spark code and is used by the tests.
@@ -337,3 +364,21 @@ CATALOG_PREVIEW_SQL = (
         f"{c} ASC NULLS FIRST" for c in ("listing_code", "captured_at", *[x for x in (*_RAW_COLUMNS, DERIVED_COLUMN) if x not in ("listing_code", "captured_at")]))
     + ")::INTEGER AS rank, listing_code, title, category, initial_price, final_price, discount, rating, "
     f"ratings_count, total_amount FROM ({CLEANED_CATALOG_SQL}) ORDER BY rank LIMIT 5")
+
+SELLER_LISTING_SUMMARY_SQL = (
+    "SELECT seller_name, count(*)::BIGINT AS listings, count(DISTINCT listing_code)::BIGINT AS distinct_listings, "
+    "avg(rating) AS mean_rating, count(*) FILTER (WHERE what_customers_said IS NULL)::BIGINT AS missing_reviews "
+    f"FROM ({TYPED_CATALOG_SQL}) GROUP BY seller_name")
+
+RELISTED_LISTINGS_SQL = f"""
+WITH t AS ({TYPED_CATALOG_SQL}),
+c AS (SELECT listing_code, count(DISTINCT captured_at)::BIGINT AS captures FROM t GROUP BY listing_code
+      HAVING count(DISTINCT captured_at) > 1),
+f AS (SELECT listing_code, captured_at, rating, row_number() OVER (PARTITION BY listing_code
+        ORDER BY captured_at, rating IS NULL, rating) AS rn FROM t),
+l AS (SELECT listing_code, captured_at, rating, row_number() OVER (PARTITION BY listing_code
+        ORDER BY captured_at DESC, rating IS NOT NULL DESC, rating DESC) AS rn FROM t)
+SELECT c.listing_code, c.captures, f.captured_at AS first_captured_at, f.rating AS first_rating,
+       l.captured_at AS latest_captured_at, l.rating AS latest_rating
+FROM c JOIN f ON f.listing_code = c.listing_code AND f.rn = 1 JOIN l ON l.listing_code = c.listing_code AND l.rn = 1
+"""
