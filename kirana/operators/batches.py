@@ -32,6 +32,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.changes import subtract_by_key
 from kirana.operators.constraints import any_null, flag_in_parent, flag_repeated
 from kirana.operators.sequencing import dense_positions, exclusive_running_sums
 from kirana.sources.tables import ORDER_STATUSES, PURCHASE_LINES, PURCHASES
@@ -310,9 +311,7 @@ def _outputs(status: DataFrame, applied: DataFrame, orders: DataFrame, lines: Da
         F.when(kept, F.coalesce("_u", F.lit(0))).otherwise(0).cast("bigint").alias("units_taken"))
     new_orders = orders.join(applied, "batch_id", "left_semi").select(*PURCHASES.column_names)
     new_lines = lines.join(applied, "batch_id", "left_semi").select(*PURCHASE_LINES.column_names)
-    taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-    products = state.products.join(taken, "product_id", "left").withColumn(
-        "stock_qty", (F.col("stock_qty") - F.coalesce("_taken", F.lit(0))).cast("int")).select(*state.products.columns)
+    products = subtract_by_key(state.products, new_lines, "product_id", "stock_qty", "quantity")
     return BatchRun(decisions=decisions, violations=violations,
                     purchases=state.purchases.unionByName(new_orders),
                     purchase_lines=state.purchase_lines.unionByName(new_lines),

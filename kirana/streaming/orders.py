@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.batches import ShopState, apply_order_batches
+from kirana.operators.changes import subtract_by_key
 from kirana.session import scratch_dir
 from kirana.sources.tables import PURCHASE_LINES, PURCHASES, read_table
 from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready
@@ -59,10 +60,7 @@ class OrderBatchStream:
         """The shop tables as left by every batch applied in earlier epochs."""
         orders = self.tables.read("applied_orders", self.order_struct, before=epoch)
         lines = self.tables.read("applied_lines", self.line_struct, before=epoch)
-        taken = lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-        products = (self.base.products.join(taken, "product_id", "left")
-                    .withColumn("stock_qty", (F.col("stock_qty") - F.coalesce("_taken", F.lit(0))).cast("int"))
-                    .select(*self.base.products.columns))
+        products = subtract_by_key(self.base.products, lines, "product_id", "stock_qty", "quantity")
         return ShopState(buyers=self.base.buyers, purchases=self.base.purchases.unionByName(orders),
                          purchase_lines=self.base.purchase_lines.unionByName(lines), products=products)
 

@@ -107,3 +107,17 @@ def test_defaults_fill_only_omitted_columns(spark):
 def test_lengths_count_code_points(spark):
     df = spark.createDataFrame([("é" * 50,), ("é" * 51,), (" " * 51,), (None,)], "first_name string")
     assert K.length_counts(df, "t", [("first_name", 50)]).first()["too_long"] == 2
+
+
+def test_append_by_name_and_position_and_subtract_by_key(spark):
+    from kirana.operators.changes import append_rows, subtract_by_key
+    table = spark.createDataFrame([(1, "a", 5)], "product_id bigint, name string, stock_qty int")
+    rows = spark.createDataFrame([(7, "b", 3)], "x bigint, y string, z int")
+    assert sorted(tuple(r) for r in append_rows(table, rows, by_name=False).collect()) == [(1, "a", 5), (7, "b", 3)]
+    named = spark.createDataFrame([("c", 9, 4)], "name string, product_id bigint, stock_qty int")
+    assert sorted(tuple(r) for r in append_rows(table, named).collect()) == [(1, "a", 5), (9, "c", 4)]
+    deltas = spark.createDataFrame([(1, 2), (1, 2), (3, 1), (1, None)], "product_id bigint, quantity int")
+    updated = subtract_by_key(table.union(spark.createDataFrame([(2, "z", 1)], table.schema)), deltas,
+                              "product_id", "stock_qty", "quantity")
+    assert sorted(tuple(r) for r in updated.collect()) == [(1, "a", 1), (2, "z", 1)]
+    assert dict(updated.dtypes)["stock_qty"] == "int"
