@@ -382,3 +382,31 @@ SELECT c.listing_code, c.captures, f.captured_at AS first_captured_at, f.rating
        l.captured_at AS latest_captured_at, l.rating AS latest_rating
 FROM c JOIN f ON f.listing_code = c.listing_code AND f.rn = 1 JOIN l ON l.listing_code = c.listing_code AND l.rn = 1
 """
+
+CATALOG_COLUMNS_SQL = ("SELECT ordinal_position::INTEGER AS position, column_name FROM information_schema.columns "
+                       "WHERE table_name = 'fashion_listings'")
+
+
+def _type_name(c: str) -> str:
+    return "double" if c in DOUBLE_COLUMNS else "bigint" if c in BIGINT_COLUMNS else "string"
+
+
+CATALOG_DTYPES_SQL = " UNION ALL ".join(f"SELECT '{c}' AS column_name, '{_type_name(c)}' AS data_type"
+                                        for c in _RAW_COLUMNS)
+
+
+def _profile_sql() -> str:
+    parts = []
+    for i, c in enumerate((*_RAW_COLUMNS, DERIVED_COLUMN)):
+        before = ("initial_price IS NULL OR ratings_count IS NULL" if c == DERIVED_COLUMN else f"{c} IS NULL")
+        kind = "double" if c == DERIVED_COLUMN else _type_name(c)
+        parts.append(
+            f"SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, '{kind}' AS data_type, "
+            f"(SELECT count(*) FROM ({TYPED_CATALOG_SQL}))::BIGINT AS rows, "
+            f"(SELECT count(*) FILTER (WHERE {before}) FROM ({TYPED_CATALOG_SQL}))::BIGINT AS missing_before, "
+            f"(SELECT count(*) FILTER (WHERE {c} IS NULL) FROM ({CLEANED_CATALOG_SQL}))::BIGINT AS missing_after, "
+            f"(SELECT count({c}) FROM ({CLEANED_CATALOG_SQL}))::BIGINT AS non_null_after")
+    return " UNION ALL ".join(parts)
+
+
+CATALOG_PROFILE_REPORT_SQL = _profile_sql()
