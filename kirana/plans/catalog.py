@@ -287,7 +287,7 @@ def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_last.t").alias("latest_captured_at"), F.col("_last.r").alias("latest_rating"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 # DuckDB SQL over the raw table registered as the view fashion_listings.  It states
 # the same results independently of the Spark code and is used by the tests.
 

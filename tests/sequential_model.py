@@ -1,4 +1,4 @@
-"""Brute-force reference for the order batch job: batches taken one at a time
+"""Brute-force model of the order batch job: batches taken one at a time
 in arrival order, each checked with plain pandas against the state that the
 batches applied before it left."""
 import pandas as pd

@@ -1,4 +1,4 @@
-"""The order batch job against a one-batch-at-a-time brute-force reference."""
+"""The order batch job against a one-batch-at-a-time brute-force model."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import decimal
 import pandas as pd
 import pytest
 
-from batch_reference import simulate, simulate_folder
+from sequential_model import simulate, simulate_folder
 from conftest import table_folder
 from kirana.operators.batches import ShopState, apply_order_batches
 from kirana.plans import orders
@@ -22,7 +22,7 @@ def _outcome(run):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_sequential_reference(spark, scratch, folder):
+def test_matches_sequential_model(spark, scratch, folder):
     run = orders.run_order_batches(spark, table_folder(folder), scratch)
     decisions, violations, stock = _outcome(run)
     exp_decisions, exp_violations, exp_stock = simulate_folder(table_folder(folder))
