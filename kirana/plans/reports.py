@@ -359,15 +359,17 @@ BUYERS_WITHOUT_ORDERS_SQL = ("SELECT customer_id, first_name, last_name, email,
 def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stored total differs from the value of their lines.
 
-    Lines are aggregated per order before the join, so the join carries one row
-    per order; repeated order rows collapse to distinct (order_id, total).
+    Both sides are aggregated per order_id (the distinct stored totals of an
+    order's copies, the count and value of its lines), so each table is
+    shuffled once, both by order_id, and the join needs no further exchange.
     """
-    orders = _t(spark, folder, "purchases").select("order_id", "total_amount").distinct()
+    orders = _t(spark, folder, "purchases").groupBy("order_id").agg(
+        F.collect_set("total_amount").alias("_totals"))
     lines = _t(spark, folder, "purchase_lines")
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"),
                                               F.sum(line_value()).alias("lines_value"))
     joined = orders.join(per_order, "order_id", "left").select(
-        "order_id", "total_amount",
+        "order_id", F.explode("_totals").alias("total_amount"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
         F.coalesce("lines_value", F.lit(0)).cast("decimal(22,2)").alias("lines_value"))
     return (joined.where(F.col("total_amount") != F.col("lines_value"))
