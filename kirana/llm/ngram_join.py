@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm.components import connected_components
 from kirana.llm.shingles import scramble, text_shingles
-from kirana.llm.tables import saved
+from kirana.llm.tables import offered, saved
 from kirana.sources.tables import read_table
 
 WORDS = 3
@@ -152,7 +152,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: int,
     """Links ``a``, ``b`` between signatures that hold all linked classes together."""
     keyed = sets.where("n_shingles > 0").select("signature", F.explode("keys").alias("fragment"))
     shared = keyed.groupBy("fragment").agg(F.min("signature").alias("pivot"), F.max("signature").alias("_last")).where("pivot != _last")
-    members = keyed.join(shared.select("fragment", "pivot"), "fragment").select("pivot", "signature").distinct()
+    shared = saved(shared.select("fragment", "pivot"), "shared-fragments")
+    members = keyed.join(offered(shared), "fragment").select("pivot", "signature").distinct()
     members = saved(members, "candidate-groups")
     # One document stands for each class; the size of a group decides into how many blocks it is cut.
     chosen = sets.join(members.select("signature").distinct(), "signature", "left_semi").groupBy("signature", "n_shingles").agg(F.min(key).alias(key))
@@ -162,7 +163,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: int,
     placed = members.join(blocks, "pivot").withColumn("_own", F.pmod(F.xxhash64("signature"), F.col("_blocks")))
     placed = placed.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
     placed = placed.select("pivot", "signature", "_own", F.least("_own", "_with").alias("_low"), F.greatest("_own", "_with").alias("_high"))
-    texts = docs.select(key, text).join(chosen.select(key, "signature"), key)
+    texts = docs.select(key, text).join(offered(chosen.select(key, "signature")), key)
 
     def compare(table: pa.Table) -> pa.Table:
         found = {}
@@ -205,8 +206,12 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     last = F.lit(2**63 - 1)
     placed = docs.withColumn("_place", F.struct(F.coalesce(F.col(key), last).alias("key"), F.xxhash64(text).alias("text")))
     groups = near_duplicate_groups(placed, "_place", text, words, percent)
-    first = saved(groups.where(F.col("_place") == F.col("component_id")).select("_place").distinct(), "first-of-groups")
-    return placed.join(first, "_place", "left_semi").dropDuplicates(["_place"]).drop("_place")
+    removed = saved(groups.where(F.col("_place") != F.col("component_id")).select("_place").distinct(), "later-of-groups")
+    repeated = saved(groups.groupBy("_place").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_place"), "repeated-rows")
+    left = placed.join(offered(removed), "_place", "left_anti")
+    once = left.join(offered(repeated), "_place", "left_anti")
+    again = left.join(offered(repeated), "_place", "left_semi").dropDuplicates(["_place"])
+    return once.unionByName(again).drop("_place")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

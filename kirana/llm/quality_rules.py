@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.tables import WORD_PATTERN, saved, words
+from kirana.llm.tables import WORD_PATTERN, offered, saved, words
 from kirana.sources.tables import read_table
 
 WINDOW = 5
@@ -158,7 +158,10 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns only."""
-    described = saved(describe(docs), "described-documents")
+    """The documents that pass, with their own columns only.  The counts are taken once; the
+    verdicts then find their documents by id and by a hash of text and language."""
+    placed = docs.withColumns({"_id": F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)), "_hash": F.xxhash64("text", "lang")})
+    described = saved(describe(placed.select("doc_id", "lang", "text", "_id", "_hash")).drop("text"), "quality-counts")
     cutoffs = saved(choose_cutoffs(described, labels), "quality-cutoffs")
-    return judge(described, cutoffs).where("kept").select(docs.columns)
+    rejected = saved(judge(described, cutoffs).where("NOT kept").select("_id", "_hash").distinct(), "rejected-documents")
+    return placed.join(offered(rejected), ["_id", "_hash"], "left_anti").select(docs.columns)

@@ -26,3 +26,10 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), "")
+
+
+def offered(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """A saved table of a few numbers per row, marked for broadcasting if it has at most
+    ``most_rows`` rows; beyond that Spark shuffles both sides of the join.  The other side, often
+    whole texts, then stays where it is while the table is small."""
+    return F.broadcast(table) if table.count() <= most_rows else table
