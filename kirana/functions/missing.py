@@ -42,9 +42,3 @@ def parse_bigint(c) -> Column:
     as_double = parse_double(c)
     whole = F.when(as_double == F.floor(as_double), as_double.try_cast("bigint"))
     return F.coalesce(text.try_cast("bigint"), whole)
-
-
-def nan_to_null(c) -> Column:
-    """Floating NaN to null, so that it counts as missing and never compares true."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)

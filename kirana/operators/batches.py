@@ -71,12 +71,11 @@ class _Run:
     def __init__(self, work_dir: str, chunk_rows: int):
         self.work_dir = work_dir.rstrip("/")
         self.chunk_rows = chunk_rows
-        self.positions: int | None = None
         self.has_order_events = True
         self.has_item_events = True
 
     def running(self, events: DataFrame, key: str, values: dict) -> DataFrame:
-        return exclusive_running_sums(events, key, "pos", values, self.chunk_rows, self.positions)
+        return exclusive_running_sums(events, key, "pos", values, self.chunk_rows)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under the run folder and read it back (cuts the lineage)."""
@@ -100,7 +99,7 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
                                      .distinct(), orders, lines)
                       .withColumn("s", F.when(static_bad, F.lit(0)).cast("int")), "static")
     summary = static.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s").isNull()).alias("unknown")).first()
-    run.positions, unknown = summary["n"], summary["unknown"]
+    unknown = summary["unknown"]
 
     order_events, item_events, demand = _coupling_events(run, orders, lines, state)
     run.has_order_events = not order_events.isEmpty()

@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many distinct values the single-task median merge is not used.
-ONE_TASK_DISTINCT_LIMIT = 1_000_000
 # Target number of distinct values per band in the banded selection.
 BAND_DISTINCT_VALUES = 200_000
 
@@ -26,23 +24,19 @@ def _present_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def exact_median(df: DataFrame, column: str,
-                 one_task_distinct_limit: int = ONE_TASK_DISTINCT_LIMIT) -> float | None:
+def exact_median(df: DataFrame, column: str, band_values: int = BAND_DISTINCT_VALUES) -> float | None:
     """Exact median of the present (non-null, non-NaN) values of ``column``.
 
     The middle value of the sorted values, or the mean of the two middle values
-    when their count is even; ``None`` when no value is present.  Only the result
-    reaches the driver.
+    when their count is even; ``None`` when no value is present.  Rows are counted
+    per value, and only the band of values that holds the middle is ranked.
     """
     values = _present_values(df, column)
     stats = values.agg(F.count(F.lit(1)).alias("n"),
                        F.approx_count_distinct("v", 0.05).alias("d")).first()
-    n, distinct = stats["n"], stats["d"]
-    if n == 0:
+    if stats["n"] == 0:
         return None
-    if distinct <= one_task_distinct_limit:
-        return values.agg(F.median("v")).first()[0]
-    return _banded_median(values, n, max(2, distinct // BAND_DISTINCT_VALUES + 1))
+    return _banded_median(values, stats["n"], stats["d"] // band_values + 1)
 
 
 def _banded_median(values: DataFrame, n: int, bands: int) -> float:

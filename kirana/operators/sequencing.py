@@ -39,19 +39,9 @@ def dense_positions(df: DataFrame, order_by: list[str], name: str = "pos", range
 
 
 def exclusive_running_sums(events: DataFrame, key: str, pos: str, values: dict[str, Column],
-                           chunk_rows: int = 100_000, positions: int | None = None) -> DataFrame:
+                           chunk_rows: int = 100_000) -> DataFrame:
     """For each row, the sums of ``values`` over the rows with the same ``key`` and
-    a smaller ``pos``.  ``(key, pos)`` must be unique.  Adds ``<name>_before``.
-
-    ``positions`` (the number of distinct positions, when known) lets a sequence
-    that fits in one chunk skip the chunk totals: one window per key then holds
-    at most ``chunk_rows`` rows anyway.
-    """
-    if positions is not None and positions <= chunk_rows:
-        before = Window.partitionBy(key).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-        e = events.withColumns(values)
-        e = e.withColumns({f"{n}_before": F.coalesce(F.sum(n).over(before), F.lit(0)) for n in values})
-        return e.drop(*values)
+    a smaller ``pos``.  ``(key, pos)`` must be unique.  Adds ``<name>_before``."""
     e = events.withColumns(values).withColumn("_chunk", F.floor(F.col(pos) / chunk_rows))
     in_chunk = (Window.partitionBy(key, "_chunk").orderBy(pos)
                 .rowsBetween(Window.unboundedPreceding, -1))

@@ -109,3 +109,12 @@ def record_progress(tables: EpochTables, epoch: int, waiting: DataFrame, seen: d
     progress = (tables.spark.range(1).select(F.inline(F.array(*rows))) if rows
                 else empty_frame(tables.spark, _PROGRESS))
     tables.write(progress, "progress", epoch)
+
+
+def stream_path(folder: str, name: str) -> str:
+    """The path of a table, or of all files that ``name`` matches, for a file stream.
+
+    A stream takes a path without wildcards as a folder to watch and fails on a single
+    file; a pattern matches the table whether it is one file or a folder of part files."""
+    pattern = name if any(c in name for c in "*?[{") else f"{name[:-1]}[{name[-1]}]"
+    return f"{folder.rstrip('/')}/{pattern}"

@@ -25,7 +25,7 @@ from kirana.operators.batches import ShopState, apply_order_batches
 from kirana.operators.changes import subtract_by_key
 from kirana.session import scratch_dir
 from kirana.sources.tables import PURCHASE_LINES, PURCHASES, read_table
-from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready
+from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready, stream_path
 
 ORDER_HORIZON_SECONDS = 5 * 24 * 3600
 DECISION_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("applied", T.BooleanType()),
@@ -99,15 +99,15 @@ class OrderBatchStream:
     def start(self, order_dir: str, line_dir: str, order_glob: str = "order_intake.parquet",
               line_glob: str = "line_intake.parquet", max_files: int | None = None,
               available_now: bool = True, processing_time: str | None = None):
-        """Start the stream over the order files in ``order_dir`` and the line files
+        """Start the stream over the order files in ``order_dir`` and the line tables or files
         in ``line_dir`` whose names match the globs."""
         streams = []
         for kind, src, glob in (("order", order_dir.rstrip("/"), order_glob), ("line", line_dir.rstrip("/"), line_glob)):
             schema = self.spark.read.parquet(f"{src}/{glob}").schema
-            reader = self.spark.readStream.schema(schema).option("pathGlobFilter", glob)
+            reader = self.spark.readStream.schema(schema)
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
-            streams.append(_tagged(reader.parquet(src), kind, self.order_struct, self.line_struct))
+            streams.append(_tagged(reader.parquet(stream_path(src, glob)), kind, self.order_struct, self.line_struct))
         tagged = reduce(lambda a, b: a.unionByName(b), streams)
         self.stream_schema = tagged.schema
         writer = (tagged.writeStream.foreachBatch(lambda df, epoch: self.decide(df, epoch))

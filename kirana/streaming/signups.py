@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kirana.operators.intake import validate_signups
 from kirana.session import scratch_dir
 from kirana.sources.tables import BUYERS, read_table
-from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready
+from kirana.streaming.epochs import END_OF_INPUT, EpochTables, empty_frame, record_progress, split_ready, stream_path
 
 SIGNUP_HORIZON_SECONDS = 10 * 60
 RESULT_COLUMNS = ["batch_id", "customer_id", "email", "accepted", "reasons"]
@@ -49,10 +49,10 @@ class SignupStream:
               available_now: bool = True, processing_time: str | None = None):
         schema = self.spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
         self.schema = schema
-        reader = self.spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+        reader = self.spark.readStream.schema(schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = (reader.parquet(source_dir).writeStream
+        writer = (reader.parquet(stream_path(source_dir, file_glob)).writeStream
                   .foreachBatch(lambda df, epoch: self.judge(df, epoch))
                   .option("checkpointLocation", f"{self.out}/checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 second")

@@ -63,14 +63,14 @@ def test_banded_median_matches_direct_median(spark):
     values = [(float(rng.randint(0, 5000)),) for _ in range(3001)] + [(42.0,)] * 500
     df = spark.createDataFrame(values, "d double")
     direct = imputation.exact_median(df, "d")
-    banded = imputation.exact_median(df, "d", one_task_distinct_limit=10)
+    banded = imputation.exact_median(df, "d", band_values=10)
     ordered = sorted(v for (v,) in values)
     n = len(ordered)
     expected = (ordered[(n - 1) // 2] + ordered[n // 2]) / 2
     assert direct == banded == expected
     even = df.union(spark.createDataFrame([(99999.0,)], "d double"))
     ordered = sorted(ordered + [99999.0])
-    assert imputation.exact_median(even, "d", one_task_distinct_limit=10) == (ordered[1750] + ordered[1751]) / 2
+    assert imputation.exact_median(even, "d", band_values=10) == (ordered[1750] + ordered[1751]) / 2
 
 
 def test_approx_median_rank_error(spark):

@@ -18,14 +18,14 @@ def test_dense_positions_follow_the_order(spark):
     assert got == expected
 
 
-@pytest.mark.parametrize("chunk_rows,positions", [(4, None), (1000, 300), (1, None)])
-def test_exclusive_running_sums(spark, chunk_rows, positions):
+@pytest.mark.parametrize("chunk_rows", [4, 1000, 1])
+def test_exclusive_running_sums(spark, chunk_rows):
     from pyspark.sql import functions as F
     rng = random.Random(2)
     # key 0 is hot: it holds about a third of the rows
     rows = [(0 if rng.random() < 0.33 else rng.randint(1, 9), p, rng.randint(-3, 9)) for p in range(300)]
     df = spark.createDataFrame(rows, "k long, pos long, v long")
-    out = exclusive_running_sums(df, "k", "pos", {"s": F.col("v"), "c": F.lit(1)}, chunk_rows, positions)
+    out = exclusive_running_sums(df, "k", "pos", {"s": F.col("v"), "c": F.lit(1)}, chunk_rows)
     got = {(r["k"], r["pos"]): (r["s_before"], r["c_before"]) for r in out.collect()}
     expected = {}
     for k, p, _ in rows:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from conftest import canon, table_folder
 from kirana.operators.intake import validate_signups
+from kirana.plans import intake as intake_jobs
 from kirana.plans import orders as order_jobs
 from kirana.sources.tables import read_table
+from kirana.streaming import orders as order_stream
+from kirana.streaming import signups as signup_stream
 from kirana.streaming.orders import OrderBatchStream
 from kirana.streaming.signups import RESULT_COLUMNS, SignupStream
 
@@ -79,3 +82,16 @@ def test_order_stream_matches_batch_job(spark, scratch):
     assert canon(second.decisions().collect()) == canon(batch.decisions.collect())
     assert canon(second.violations().collect()) == canon(batch.violations.collect())
     assert canon(second.new_tables().products.collect()) == canon(batch.products.collect())
+
+
+def test_registered_streams_read_tables_stored_as_folders(spark, scratch):
+    """Both stream jobs give the batch jobs' rows for single files and for folders of part files."""
+    tables = ("buyers", "products", "purchases", "purchase_lines", "buyer_signups", "order_intake", "line_intake")
+    for table in tables:
+        read_table(spark, FOLDER, table).repartition(2).write.parquet(f"{scratch}/{table}.parquet")
+    for job, batch in ((signup_stream.stream_signup_intake, intake_jobs.signup_intake),
+                       (order_stream.stream_order_batches, order_jobs.apply_order_batches)):
+        expected = canon(batch(spark, FOLDER).collect())
+        assert expected
+        for folder in (FOLDER, scratch):
+            assert canon(job(spark, folder).collect()) == expected
