@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.shingles import chunks
-from kirana.llm.tables import saved
+from kirana.llm.tables import offered, saved
 from kirana.sources.tables import read_table
 
 CLASSES = 64
@@ -82,12 +82,13 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (counts - discount) / known, 0.0) * (1 - 1e-6) + spared * lower
 
 
-def train(trusted: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Class of each byte, and the surprise (negative logarithm) of each trigram."""
-    frequent = np.argsort(-_counted(trusted, text, None), kind="stable")[: CLASSES - 1]
+def train(docs: DataFrame, trusted_ids: DataFrame, key: str, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Class of each byte by its frequency in all documents, and the surprise (negative logarithm)
+    of each trigram by those of the trusted ones."""
+    frequent = np.argsort(-_counted(docs, text, None), kind="stable")[: CLASSES - 1]
     class_of = np.full(256, CLASSES - 1, dtype=np.int32)
     class_of[frequent] = np.arange(CLASSES - 1)
-    counts = _counted(trusted, text, class_of).reshape(CLASSES, CLASSES, CLASSES)
+    counts = _counted(docs.join(offered(trusted_ids), key, "left_semi"), text, class_of).reshape(CLASSES, CLASSES, CLASSES)
     return class_of, -np.log(kneser_ney(counts)).astype(np.float32).ravel()
 
 
@@ -115,8 +116,8 @@ def add_perplexity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text:
 def classify(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", language: str = "lang", text: str = "text",
              quantile: float = QUANTILE) -> DataFrame:
     """``key``, ``language``, ``perplexity``, ``cutoff`` and ``kept`` for every document."""
-    ids = trusted_ids.select(key).where(F.col(key).isNotNull()).distinct()
-    model = train(docs.join(ids, key, "left_semi"), text)
+    ids = saved(trusted_ids.select(key).where(F.col(key).isNotNull()).distinct(), "trusted-ids")
+    model = train(docs, ids, key, text)
     blank = F.trim(F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\x0b\x0c\r", "     ")) == ""
     scored = saved(add_perplexity(docs.select(key, language, F.when(~blank, F.col(text)).alias(text)), model, text), "perplexities")
     known = scored.join(ids, key, "left_semi").where(F.col("perplexity").isNotNull())
