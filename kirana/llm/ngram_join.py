@@ -5,10 +5,11 @@ hashes is the global order.  Two sets link if they share at least ``percent`` %
 their union.  The join cuts the global order into fragments and works on these:
 
 1. *Candidates.*  Linked sets of n elements or more differ in few elements, at most
-   n * (100 - percent) / percent.  With more fragments than that, some fragment is the
-   same in both.  So each set gives one key per fragment, a hash of the fragment's
-   elements, and only sets with a key in common can link.  The number of fragments is a
-   power of two that follows from n; sets near a boundary use both numbers.
+   d = n * (100 - percent) / percent.  Of the first d + 1 fragments in which one of them
+   has elements, at least one is the same in both.  So each set gives a key, a hash of
+   the elements, for that many fragments, and only sets with a key in common can link.
+   The number of fragments is a power of two that follows from n; sets near a boundary
+   use both numbers.
 2. *Groups.*  Of the sets that share a key, the smallest is the key's pivot; all others
    are listed with it, once per pivot.  That is one row per set, not one per pair.
 3. *Overlaps.*  Each group is compared block by block.  For each of ``FRAGMENTS`` ranges
@@ -53,18 +54,18 @@ def set_signature(elements: np.ndarray) -> int:
 
 
 def fragment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each fragment of a sorted set, for each number of fragments that it uses."""
+    """Keys for the first fragments of a sorted set, for each number of fragments that it uses."""
     keys, n = [], len(elements)
     if not n:
         return np.zeros(0, np.int64)
+    needed = _differences(n, percent) + 1
     for level in sorted({_level(-(-n * percent // 100), percent), _level(n, percent)}):
         fragment = elements >> np.uint64(64 - level) if level else np.zeros(n, np.uint64)
         starts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
         held = np.add.reduceat(scramble(elements ^ np.uint64(0x5851F42D4C957F2D)), starts)
-        keys.append(scramble(held + fragment[starts] * np.uint64(64) + np.uint64(level)))
-        empty = (1 << level) - len(starts)
-        if empty >= (1 << level) - _differences(n, percent):
-            # All fragments in common may be empty ones: those count as keys, too.
+        keys.append(scramble(held + fragment[starts] * np.uint64(64) + np.uint64(level))[:needed])
+        if len(starts) < needed:
+            # Rare: all fragments in common may be empty ones, so those count as keys, too.
             missing = np.setdiff1d(np.arange(1 << level, dtype=np.uint64), fragment[starts])
             keys.append(scramble(missing * np.uint64(64) + np.uint64(level) + np.uint64(2**60)))
     return np.concatenate(keys).view(np.int64)
@@ -76,8 +77,10 @@ def _differences(n: int, percent: int) -> int:
 
 
 def _level(n: int, percent: int) -> int:
-    """Binary logarithm of the number of fragments for pairs whose smaller set has ``n``."""
-    return _differences(n, percent).bit_length()
+    """Binary logarithm of the number of fragments for pairs whose smaller set has ``n``: over
+    half as many again as can differ, so that enough of them hold an element."""
+    most = _differences(n, percent)
+    return (most + most // 2 + 2).bit_length() if most else 0
 
 
 def describe_sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
