@@ -61,6 +61,7 @@ class BatchRun:
     purchase_lines: DataFrame
     products: DataFrame
     rounds: int
+    shortfalls: DataFrame     # batch_id, product_id, batch_quantity, stock_left: what refused batches lacked
 
 
 def _any(cols) -> F.Column:
@@ -119,14 +120,15 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
             raise RuntimeError("batch decisions made no progress; inputs break an ordering assumption")
         unknown = left
 
+    shortfalls = run.save(_shortfalls(run, status, demand), "shortfalls")
     violations = run.save(_exact_violations(run, status, static, orders, lines, order_events, item_events,
-                                            demand), "violations")
+                                            shortfalls), "violations")
     inconsistent = violations.join(status.where("s = 1"), "batch_id", "left_semi").count()
     if inconsistent:
         raise RuntimeError(f"{inconsistent} violations found in applied batches")
 
     applied = status.where("s = 1").select("batch_id")
-    return _outputs(status, applied, orders, lines, state, violations, rounds)
+    return _outputs(status, applied, orders, lines, state, violations, rounds, shortfalls)
 
 
 # ---------------------------------------------------------------- static rules
@@ -263,8 +265,15 @@ def _bounds(run: _Run, status: DataFrame, order_events: DataFrame, item_events:
 
 # ---------------------------------------------------------------- exact violations
 
+def _shortfalls(run: _Run, status: DataFrame, demand: DataFrame) -> DataFrame:
+    """Products of which a batch asked for more than the batches applied before it had left."""
+    d = run.running(demand.join(_flags(status), "batch_id"), "product_id", {"qa": F.when(F.col("a"), F.col("q")).otherwise(0)})
+    return d.select("batch_id", "product_id", F.col("q").cast("bigint").alias("batch_quantity"),
+                    (F.col("stock") - F.col("qa_before")).cast("bigint").alias("stock_left")).where("batch_quantity > stock_left")
+
+
 def _exact_violations(run: _Run, status: DataFrame, static: DataFrame, orders: DataFrame, lines: DataFrame,
-                      order_events: DataFrame, item_events: DataFrame, demand: DataFrame) -> DataFrame:
+                      order_events: DataFrame, item_events: DataFrame, shortfalls: DataFrame) -> DataFrame:
     """Rule violations of every refused batch against the state at its turn."""
     flags = _flags(status)
     oe = run.running(order_events.join(flags, "batch_id"), "order_id", {"pa": _one(F.col("provides") & F.col("a"))})
@@ -282,8 +291,7 @@ def _exact_violations(run: _Run, status: DataFrame, static: DataFrame, orders: D
                 .groupBy("batch_id").agg(
                     F.count_if(F.col("line_key_static") | F.coalesce("_item_taken", F.lit(False))).alias("line_key"),
                     F.count_if(F.col("foreign_order") & F.coalesce("_unmet", F.lit(False))).alias("line_order")))
-    d = run.running(demand.join(flags, "batch_id"), "product_id", {"qa": F.when(F.col("a"), F.col("q")).otherwise(0)})
-    stock = d.groupBy("batch_id").agg(F.count_if(F.col("stock") - F.col("qa_before") - F.col("q") < 0).alias("stock"))
+    stock = shortfalls.groupBy("batch_id").agg(F.count(F.lit(1)).alias("stock"))
 
     refused = status.where("s = 0").select("batch_id")
     counts = (refused.join(static, "batch_id").join(order_key, "batch_id", "left").join(line_dyn, "batch_id", "left")
@@ -296,7 +304,7 @@ def _exact_violations(run: _Run, status: DataFrame, static: DataFrame, orders: D
 # ---------------------------------------------------------------- outputs
 
 def _outputs(status: DataFrame, applied: DataFrame, orders: DataFrame, lines: DataFrame,
-             state: ShopState, violations: DataFrame, rounds: int) -> BatchRun:
+             state: ShopState, violations: DataFrame, rounds: int, shortfalls: DataFrame) -> BatchRun:
     static = status.select("batch_id", (F.col("s") == 1).alias("applied"))
     per_order = orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_o"))
     per_line = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_l"),
@@ -314,4 +322,4 @@ def _outputs(status: DataFrame, applied: DataFrame, orders: DataFrame, lines: Da
     return BatchRun(decisions=decisions, violations=violations,
                     purchases=state.purchases.unionByName(new_orders),
                     purchase_lines=state.purchase_lines.unionByName(new_lines),
-                    products=products, rounds=rounds)
+                    products=products, rounds=rounds, shortfalls=shortfalls)

@@ -43,7 +43,8 @@ def run_order_batches(spark: SparkSession, folder: str, out_dir: str | None = No
     return BatchRun(decisions=written["decisions"], violations=written["refused_violations"],
                     purchases=written.get("purchases", run.purchases),
                     purchase_lines=written.get("purchase_lines", run.purchase_lines),
-                    products=written.get("products", run.products), rounds=run.rounds)
+                    products=written.get("products", run.products), rounds=run.rounds,
+                    shortfalls=run.shortfalls)
 
 
 def apply_order_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +65,18 @@ def refused_batch_violations(spark: SparkSession, folder: str) -> DataFrame:
     return run_order_batches(spark, folder, write_tables=False).violations
 
 
+def oversold_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of which all incoming lines together ask for more than is in stock, each with the
+    batches refused for it, what they asked for and what was left at their turn."""
+    run = run_order_batches(spark, folder, write_tables=False)
+    asked = read_table(spark, folder, "line_intake").where("quantity > 0").groupBy("product_id").agg(
+        F.sum("quantity").alias("requested"))
+    products = read_table(spark, folder, "products").select("product_id", "stock_qty")
+    over = products.join(asked, "product_id").where("requested > stock_qty")
+    return over.join(run.shortfalls, "product_id", "left").select(
+        "product_id", "stock_qty", "requested", "batch_id", "batch_quantity", "stock_left")
+
+
 def reduce_stock_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Unchecked bulk update: stock less the summed requested quantity per product.
 
