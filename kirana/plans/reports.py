@@ -269,12 +269,28 @@ _BUYER_ORDER_COLUMNS = ["customer_id", "first_name", "last_name", "order_id", "o
                         "total_amount"]
 
 
+def _buyer_order_pairs(spark: SparkSession, folder: str, every_buyer: bool = True, every_order: bool = False) -> DataFrame:
+    """Buyers with their orders, and those without a match on the side or sides to be kept whole.
+
+    Matches come from an inner join, which Spark can split for a buyer with very many orders
+    (it can't where an outer join keeps the buyers); the rest comes from anti joins."""
+    columns = ["buyer_id", "first_name", "last_name", "order_id", "order_customer_id", "order_date", "status", "total_amount"]
+    buyers = _buyer_names(spark, folder).withColumnRenamed("customer_id", "buyer_id")
+    orders = _t(spark, folder, "purchases").withColumnRenamed("customer_id", "order_customer_id")
+    same = F.col("buyer_id") == F.col("order_customer_id")
+    pairs = buyers.join(orders, same).select(columns)
+    if every_buyer:
+        ordering = orders.select("order_customer_id").distinct()
+        pairs = pairs.unionByName(buyers.join(ordering, same, "left_anti"), allowMissingColumns=True)
+    if every_order:
+        pairs = pairs.unionByName(orders.join(buyers, same, "left_anti").select(columns[3:]), allowMissingColumns=True)
+    return pairs
+
+
 def buyers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every buyer with each order; order-less buyers once with nulls; by customer_id."""
-    buyers = _buyer_names(spark, folder)
-    orders = _t(spark, folder, "purchases").select("customer_id", "order_id", "order_date", "status",
-                                                   "total_amount")
-    return buyers.join(orders, "customer_id", "left").select(*_BUYER_ORDER_COLUMNS).orderBy("customer_id")
+    """Every buyer with each order; order-less buyers once with nulls; by customer_id, order_id."""
+    pairs = _buyer_order_pairs(spark, folder).withColumnRenamed("buyer_id", "customer_id")
+    return pairs.select(*_BUYER_ORDER_COLUMNS).orderBy("customer_id", "order_id")
 
 
 BUYERS_WITH_ORDERS_SQL = ("SELECT b.customer_id, b.first_name, b.last_name, o.order_id, o.order_date, o.status, "
@@ -283,11 +299,9 @@ BUYERS_WITH_ORDERS_SQL = ("SELECT b.customer_id, b.first_name, b.last_name, o.or
 
 
 def orders_right_join_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _t(spark, folder, "purchases").alias("o")
-    buyers = _buyer_names(spark, folder).alias("b")
-    joined = orders.join(buyers, F.col("o.customer_id") == F.col("b.customer_id"), "right")
-    return joined.select("b.customer_id", "b.first_name", "b.last_name", "o.order_id", "o.order_date",
-                         "o.status", "o.total_amount")
+    """Every buyer with each order, as the orders' right join with the buyers gives them."""
+    pairs = _buyer_order_pairs(spark, folder).withColumnRenamed("buyer_id", "customer_id")
+    return pairs.select("customer_id", "first_name", "last_name", "order_id", "order_date", "status", "total_amount")
 
 
 ORDERS_RIGHT_JOIN_BUYERS_SQL = ("SELECT b.customer_id, b.first_name, b.last_name, o.order_id, o.order_date, "
@@ -295,17 +309,8 @@ ORDERS_RIGHT_JOIN_BUYERS_SQL = ("SELECT b.customer_id, b.first_name, b.last_name
                                 "ON o.customer_id = b.customer_id")
 
 
-def _buyer_order_pairs(spark: SparkSession, folder: str, how: str) -> DataFrame:
-    buyers = _buyer_names(spark, folder).withColumnRenamed("customer_id", "buyer_id")
-    orders = (_t(spark, folder, "purchases")
-              .withColumnRenamed("customer_id", "order_customer_id"))
-    joined = buyers.join(orders, F.col("buyer_id") == F.col("order_customer_id"), how)
-    return joined.select("buyer_id", "first_name", "last_name", "order_id", "order_customer_id",
-                         "order_date", "status", "total_amount")
-
-
 def buyers_orders_full_join(spark: SparkSession, folder: str) -> DataFrame:
-    return _buyer_order_pairs(spark, folder, "full")
+    return _buyer_order_pairs(spark, folder, every_order=True)
 
 
 BUYERS_ORDERS_FULL_JOIN_SQL = ("SELECT b.customer_id AS buyer_id, b.first_name, b.last_name, o.order_id, "
@@ -316,8 +321,8 @@ BUYERS_ORDERS_FULL_JOIN_SQL = ("SELECT b.customer_id AS buyer_id, b.first_name,
 def full_join_by_union(spark: SparkSession, folder: str) -> DataFrame:
     """The full join as the distinct union of a left and a right join (repeated
     order rows collapse, unlike the native full join)."""
-    left = _buyer_order_pairs(spark, folder, "left")
-    right = _buyer_order_pairs(spark, folder, "right")
+    left = _buyer_order_pairs(spark, folder)
+    right = _buyer_order_pairs(spark, folder, every_buyer=False, every_order=True)
     return left.unionByName(right).distinct()
 
 
