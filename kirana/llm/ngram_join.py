@@ -12,7 +12,7 @@ their union.  The join cuts the global order into fragments and works on these:
    use both numbers.
 2. *Groups.*  Of the sets that share a key, the smallest is the key's pivot; all others
    are listed with it, once per pivot.  That is one row per set, not one per pair.
-3. *Overlaps.*  Each group is compared block by block.  For each of ``FRAGMENTS`` ranges
+3. *Overlaps.*  Each group is compared block by block, but for pairs that links already connect.  For each of ``FRAGMENTS`` ranges
    of the global order the overlaps of all pairs in a block are counted separately, and
    summed per pair.  Only the links that join parts of a block are returned.
 
@@ -43,6 +43,8 @@ PERCENT = 90
 FRAGMENTS = 8
 #: Elements of all sets in a block of a group that is compared at once.
 BLOCK_ELEMENTS = 1_000_000
+#: Sets that are compared with all others of their block in one turn.
+BATCH_SETS = 256
 
 
 def set_signature(elements: np.ndarray) -> int:
@@ -128,26 +130,35 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def joining_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between both lists, as few as keep everything together that all links would."""
-    root = list(range(len(left) + len(right)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    links = []
-    sizes = [np.array([len(s) for s in side], dtype=np.int64) for side in (left, right)]
-    for first in range(0, len(left), 1024):
-        for second in range(0, len(right), 1024):
-            common = _overlaps(left[first: first + 1024], right[second: second + 1024]).astype(np.int64)
-            union = sizes[0][first: first + 1024, None] + sizes[1][None, second: second + 1024] - common
-            for a, b in zip(*np.nonzero(100 * common >= percent * union)):
-                x, y = int(a) + first, int(b) + second
-                if find(x) != find(len(left) + y):
-                    root[find(x)] = find(len(left) + y)
-                    links.append((x, y))
+def joining_links(sets: list[np.ndarray], percent: int, split: int = 0) -> list[tuple[int, int]]:
+    """Links, by index, that hold together whatever all links would.  With ``split``, the first
+    ``split`` sets are only compared with the others, and those only with the first.
+
+    Sets that earlier links already connect need no comparison.  Each turn takes sets of the
+    largest connected part first, so a family of near copies is soon one part and costs little
+    more than its size, while sets without links are all compared."""
+    part, first_side = np.arange(len(sets)), np.arange(len(sets)) < split
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    links, open_ = [], np.arange(len(sets))
+    while len(open_):
+        names, counts = np.unique(part[open_], return_counts=True)
+        largest = part[open_] == names[counts.argmax()]
+        rows = np.concatenate([open_[largest], open_[~largest]])
+        rows = rows[first_side[rows] == first_side[rows[0]]][:BATCH_SETS]
+        others = open_[first_side[open_] != first_side[rows[0]]] if split else open_
+        if (part[rows] == part[rows[0]]).all():
+            others = others[part[others] != part[rows[0]]]
+        for start in range(0, len(others), 2048):
+            some = others[start: start + 2048]
+            common = _overlaps([sets[x] for x in rows], [sets[y] for y in some]).astype(np.int64)
+            linked = 100 * common >= percent * (sizes[rows, None] + sizes[some] - common)
+            for x, near in zip(rows, linked):
+                apart = some[near & (part[some] != part[x])]
+                if len(apart):
+                    joined, one_of = np.unique(part[apart], return_index=True)
+                    links += [(int(x), int(y)) for y in apart[one_of]]
+                    part[np.isin(part, joined)] = part[x]
+        open_ = np.setdiff1d(open_, rows, assume_unique=True)
     return links
 
 
@@ -176,10 +187,10 @@ def link_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: int,
                 found[signature] = elements
         own = dict(zip(table.column("signature").to_pylist(), table.column("_own").to_pylist()))
         low, high = table.column("_low")[0].as_py(), table.column("_high")[0].as_py()
-        left = [s for s in found if own[s] == low]
-        right = [s for s in found if own[s] == high]
-        links = joining_links([found[s] for s in left], [found[s] for s in right], percent)
-        return pa.table({"a": pa.array([left[x] for x, _ in links], pa.int64()), "b": pa.array([right[y] for _, y in links], pa.int64())})
+        order = sorted(found, key=lambda s: own[s] != low)
+        split = sum(own[s] == low for s in order) if low != high else 0
+        links = joining_links([found[s] for s in order], percent, split) if low == high or split else []
+        return pa.table({"a": pa.array([order[x] for x, _ in links], pa.int64()), "b": pa.array([order[y] for _, y in links], pa.int64())})
 
     return placed.join(texts, "signature").groupBy("pivot", "_low", "_high").applyInArrow(compare, "a bigint, b bigint")
 

@@ -143,6 +143,28 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in ngram_join.near_duplicate_groups(df).collect()} == {0}
 
 
+@pytest.mark.parametrize("split", [0, 25])
+@pytest.mark.parametrize("batch", [1, 7, 256])
+def test_links_hold_together_what_all_links_would(monkeypatch, split, batch):
+    monkeypatch.setattr(ngram_join, "BATCH_SETS", batch)
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 2**63, 20, dtype=np.uint64)) for _ in range(12)]
+    while len(sets) < 60:
+        near = draw.permutation(sets[draw.integers(len(sets))])[draw.integers(0, 3):]
+        sets.append(np.unique(np.append(near, draw.integers(0, 2**63, 1, dtype=np.uint64))))
+    linked = {(a, b) for a in range(60) for b in range(a + 1, 60) if (not split or a < split <= b)
+              and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+
+    def parts(links):
+        part = np.arange(60)
+        for a, b in links:
+            part[part == max(part[a], part[b])] = min(part[a], part[b])
+        return part.tolist()
+
+    got = {(min(x), max(x)) for x in ngram_join.joining_links(sets, 80, split)}
+    assert got <= linked and len(got) < len(linked) and parts(got) == parts(linked)
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
