@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
