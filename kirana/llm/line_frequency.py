@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from kirana.llm.tables import WORD_PATTERN, saved
 from kirana.sources.tables import read_table
 
-MAX_RATIO = 0.1
+#: A site rotates its headers and footers, so each of them stands on a small part of its pages.
+MAX_RATIO = 0.02
 MIN_PAGES = 5
 
 

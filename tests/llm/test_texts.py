@@ -86,6 +86,14 @@ def test_lines_frequent_on_their_site_go(spark):
                           + [("copy", "stored many times", 0)] * 30)
 
 
+def test_footers_on_few_of_many_pages_go(spark):
+    """A footer stands on 4 % of a site's pages; a line of four pages is none."""
+    footer = {**{i: "footer" for i in range(8)}, **{i: "told again" for i in range(8, 12)}}
+    df = spark.createDataFrame([("a", f"story {i}\n{footer.get(i, f'end {i}')}") for i in range(200)], "site string, text string")
+    left = Counter(line for r in line_frequency.drop_boilerplate(df, "site").collect() for line in r["text"].split("\n"))
+    assert left["footer"] == 0 and left["told again"] == 4 and len(left) == 200 + 188 + 1
+
+
 def test_encoding_equals_the_reference_tokenizer(docs):
     tokens = byte_pairs.read_ranks(RANKS)
     reference = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
