@@ -11,10 +11,11 @@ context, up to ``ORDER`` characters, whose continuation occurs often enough, wit
 probabilities smoothed towards the next shorter context.  The difference between
 both models is stored as one weight per character sequence, as the change over the
 sequence without its first character.  A URL's score is then the plain sum of the
-weights of all sequences in it, one join and one sum.
+weights of all sequences in it.
 
-A sequence is kept if it makes up over 1 / ``MAX_SEQUENCES`` of all training
-characters, which bounds the table that is broadcast whatever the input.
+A sequence is kept if the examples hold it ``MIN_COUNT`` times, however many examples
+there are, so the model grows with the input.  Weights are added up for each distinct
+longest sequence first; those sums and the distinct URLs then meet in one join.
 
 Defined results: a null url, or one without ``://``, has an empty host and path and
 is allowed; so is every undecided url when either kind of example is missing.
@@ -41,7 +42,7 @@ RULES = (
 ORDER = 3
 SMOOTHING = 4.0
 ALPHABET = 256.0
-MAX_SEQUENCES = 200_000
+MIN_COUNT = 2
 MAX_FALSE_BLOCKS = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,19 +71,17 @@ def _sequences(text: str, lengths: range) -> Column:
 
 
 def sequence_weights(examples: DataFrame, text: str = "text", accepted: str = "accepted",
-                     max_sequences: int = MAX_SEQUENCES) -> DataFrame:
+                     min_count: int = MIN_COUNT) -> DataFrame:
     """``sequence`` and its ``weight``, positive where it speaks for acceptance."""
     full = saved(examples.select(accepted, _sequences(text, range(ORDER + 1, ORDER + 2)).alias("sequence"))
                  .groupBy("sequence").agg(F.count(F.when(F.col(accepted), 1)).alias("a"),
                                           F.count(F.when(~F.col(accepted), 1)).alias("r")), "url-sequences")
-    total = full.agg(F.sum(F.col("a") + F.col("r"))).first()[0] or 0
-    least = max(2, total // max_sequences + 1)
     levels, shorter = [], None
     for n in range(1, ORDER + 2):
         level = full.groupBy(F.right("sequence", F.lit(n)).alias("sequence")).agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
         context = F.left("sequence", F.lit(n - 1))
         of = level.groupBy(context.alias("_context")).agg(F.sum("a").alias("of_a"), F.sum("r").alias("of_r"))
-        level = level.where(F.col("a") + F.col("r") >= least).withColumn("_context", context).join(of, "_context")
+        level = level.where(F.col("a") + F.col("r") >= min_count).withColumn("_context", context).join(of, "_context")
         if shorter is None:
             level = level.withColumns({"low_a": F.lit(1 / ALPHABET), "low_r": F.lit(1 / ALPHABET)})
         else:
@@ -98,11 +97,16 @@ def sequence_weights(examples: DataFrame, text: str = "text", accepted: str = "a
 
 def mean_difference(urls: DataFrame, weights: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``key`` and ``score``: the log-likelihood difference per character."""
-    # At most ORDER + 1 times MAX_SEQUENCES rows.
-    found = urls.select(key, _sequences(text, range(1, ORDER + 2)).alias("sequence")).join(F.broadcast(weights), "sequence")
-    sums = found.groupBy(key).agg(F.sum("weight").alias("_sum"))
-    return urls.join(sums, key, "left").select(
-        key, (F.coalesce("_sum", F.lit(0.0)) / (F.length(text) + 1)).alias("score"))
+    each = saved(urls.select(text).distinct().withColumn("_url", F.monotonically_increasing_id()), "distinct-urls")
+    found = each.select("_url", _sequences(text, range(ORDER + 1, ORDER + 2)).alias("_longest"))
+    ends = found.select("_longest").distinct().withColumn(
+        "sequence", F.explode(F.array(*[F.right("_longest", F.lit(n)) for n in range(1, ORDER + 2)])))
+    # Saved, so that Spark can split the sequences that most urls have over tasks.
+    summed = saved(ends.join(weights, "sequence").groupBy("_longest").agg(F.sum("weight").alias("weight")), "url-weights")
+    sums = found.join(summed, "_longest").groupBy("_url").agg(F.sum("weight").alias("_sum"))
+    scores = each.join(sums, "_url", "left").select(
+        text, (F.coalesce("_sum", F.lit(0.0)) / (F.length(text) + 1)).alias("score"))
+    return urls.join(scores, text, "left").select(key, "score")
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES,

@@ -99,6 +99,13 @@ def test_models_separate_undecided_urls(spark):
     assert sum((r["verdict"] == "allow") == ("rose" in r["url"]) for r in rows) >= 36
 
 
+def test_rare_sequences_count_however_large_the_table(spark):
+    """Half a million characters of other urls leave a word that was seen twice in the model."""
+    rows = [("zqj", False)] * 2 + [(f"page{i}/" * 30, True) for i in range(2500)]
+    weights = url_filter.sequence_weights(spark.createDataFrame(rows, "text string, accepted boolean"))
+    assert weights.where("sequence = 'zqj' AND weight < 0").count() == 1
+
+
 def arc_file(version: int, records: list[tuple[str, bytes]]) -> bytes:
     names = {1: "URL IP-address Archive-date Content-type Archive-length",
              2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}[version]
