@@ -52,6 +52,20 @@ def test_mix_meets_targets(docs):
     assert max(words.values()) <= 3
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Sources of less than a block, or a little more, beside a large one."""
+    sizes = {"a": 20_000, "b": 1, "c": 10, "d": 170, "e": 1100, "f": 700, "g": 2500, "h": 900, "i": 5000}
+    rows = [(i, s, " ".join(["word"] * min(90, n - i))) for s, n in sizes.items() for i in range(0, n, 90)]
+    laid_out = mixing.lay_out(spark.createDataFrame(rows, "doc_id bigint, source string, text string"))
+    for weights in [(5.0, 2.0, 1.0), (1000.0, 2.0, 1.0)]:
+        wanted = mixing.targets(laid_out, weights)
+        taken = Counter()
+        for r in mixing.mix(laid_out, mixing.deal_slots(wanted, 1024), block_words=1024).collect():
+            assert len(r["text"].split()) == r["piece_words"]
+            taken[r["source_no"]] += r["piece_words"]
+        assert all(abs(taken[r["source_no"]] - r["target"]) <= 10 for r in wanted.collect())
+
+
 def test_permutation_hits_every_block():
     for size in (1, 2, 3, 17, 1000):
         for key in (1, 99):
