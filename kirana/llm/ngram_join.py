@@ -198,6 +198,14 @@ def link_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: int,
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
                           percent: int = PERCENT) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links."""
+    # Documents without a key hold groups together like others, so rows need one that is never null.
+    own = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    groups = _groups_by_key(docs.select(own.alias("_row"), text), "_row", text, words, percent)
+    return groups.select(F.col("_row.key").alias(key), "n_shingles", F.col("component_id.key").alias("component_id"))
+
+
+def _groups_by_key(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """The groups of documents of which none has a null key."""
     sets = saved(describe_sets(docs, key, text, words, percent), "ngram-sets")
     links = saved(link_sets(docs, sets, key, text, words, percent), "ngram-links")
     roots = connected_components(links)
@@ -219,7 +227,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     documents without words stay."""
     last = F.lit(2**63 - 1)
     placed = docs.withColumn("_place", F.struct(F.coalesce(F.col(key), last).alias("key"), F.xxhash64(text).alias("text")))
-    groups = near_duplicate_groups(placed, "_place", text, words, percent)
+    groups = _groups_by_key(placed, "_place", text, words, percent)
     removed = saved(groups.where(F.col("_place") != F.col("component_id")).select("_place").distinct(), "later-of-groups")
     repeated = saved(groups.groupBy("_place").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_place"), "repeated-rows")
     left = placed.join(offered(removed), "_place", "left_anti")

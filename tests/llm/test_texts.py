@@ -144,6 +144,15 @@ def test_groups_hold_every_link(spark, words, percent):
     assert got == {i: (len(sets[i]), find(i)) for i in range(len(texts))}
 
 
+def test_a_document_without_an_id_connects_others(spark):
+    """Both others differ from it in one word, and from each other in two, which is too much."""
+    base = [f"w{i}" for i in range(100)]
+    texts = [(7, base[:20] + ["x"] + base[21:]), (None, base), (9, base[:70] + ["y"] + base[71:]), (None, ["apart"])]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    got = Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicate_groups(df).collect())
+    assert got == Counter([(7, 98, 7), (None, 98, 7), (9, 98, 7), (None, 1, None)])
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_ELEMENTS", 500)
     base = [f"w{i}" for i in range(60)]
