@@ -33,3 +33,15 @@ def offered(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     ``most_rows`` rows; beyond that Spark shuffles both sides of the join.  The other side, often
     whole texts, then stays where it is while the table is small."""
     return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def given_back(rows: DataFrame, table: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row for each ``key`` among them and in
+    ``copies`` how many rows share it.
+
+    Keys on over a thousandth of the rows are fewer than a thousand whatever the input, so they are
+    broadcast and their rows stay where they are; only the others are shuffled."""
+    often = F.col(copies) > (table.agg(F.sum(copies)).first()[0] or 0) / 1000
+    common, rare = F.broadcast(table.where(often)), table.where(~often)
+    others = rows.join(common.select(key), key, "left_anti")
+    return rows.join(common, key).unionByName(others.join(rare, key))
