@@ -4,8 +4,8 @@ Texts are split by the tokenizer's pattern, and only distinct words are encoded.
 words of a block of texts form one byte sequence with an inverted index from merge
 rank to the positions where that pair stands.  Merges are applied in rank order, each
 to all its positions at once; only the pairs next to a merged one are looked up again
-and entered in the index.  Blocks are what Spark hands a task at a time, so memory is
-bounded by the block, and each block can be computed again on its own.
+and entered in the index.  A block is a few megabytes of the texts that a task is handed, so memory is
+bounded by the block, and each can be computed again on its own.
 
 Defined results: a null text encodes to no tokens, like an empty one; special tokens
 are ordinary text; bytes that are not UTF-8 survive the round trip.
@@ -14,9 +14,11 @@ are ordinary text; bytes that are not UTF-8 survive the round trip.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from kirana.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the tokenizer splits text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
+#: Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 1 << 22
 NONE = np.int64(1 << 40)
 
 
@@ -154,70 +158,95 @@ def _gather(ids: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.
     return ids[np.repeat(starts[words] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)], counts
 
 
+class Encoder:
+    """Encodes texts in slices of a few megabytes; words met before are only looked up."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.table, self.split = MergeTable(tokens), regex.compile(SPLIT_PATTERN)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.starts = _Words(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _numbers(self, text: bytes) -> np.ndarray:
+        """The number of every word of a text, in order; the words of a long one are never held together."""
+        text = text.decode("utf-8", "surrogateescape")
+        found = self.split.findall(text) if len(text) < SLICE_BYTES else map(regex.Match.group, self.split.finditer(text))
+        return np.fromiter(map(self.known.__getitem__, found), dtype=np.int32)
+
+    def slices(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(first text, after the last, the token ids of those texts in a row, where each text's begin and end)."""
+        first = 0
+        while first < len(texts):
+            if len(self.known) > KNOWN_WORDS:
+                self.forget()
+            numbered, size, last, before = [], 0, first, len(self.known)
+            while last < len(texts) and size < SLICE_BYTES:
+                text = texts[last].as_py() or b""
+                numbered.append(self._numbers(text))
+                size, last = size + len(text), last + 1
+            new = [w.encode("utf-8", "surrogateescape") for w in islice(self.known, before, None)]
+            if new:
+                more, places = replay_merges(new, self.table)
+                self.ids, self.starts = np.concatenate([self.ids, more]), np.concatenate([self.starts, places[1:] + self.starts[-1]])
+            ids, counts = _gather(self.ids, self.starts, np.concatenate(numbered))
+            yield first, last, ids, np.append(0, np.cumsum(counts))[np.append(0, np.cumsum([len(x) for x in numbered]))]
+            first = last
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """Replace ``text`` by ``out``, the array of its token ids."""
     tokens = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     kept = [c for c in df.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, split = MergeTable(tokens.value), regex.compile(SPLIT_PATTERN)
-        known, ids, starts = _Words(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        encoder = Encoder(tokens.value)
         for batch in batches:
-            if len(known) > KNOWN_WORDS:
-                known, ids, starts = _Words(), np.zeros(0, np.int32), np.zeros(1, np.int64)
-            numbered, before = [], len(known)
-            for value in batch.column(len(kept)):
-                found = split.findall((value.as_py() or b"").decode("utf-8", "surrogateescape"))
-                numbered.append(np.fromiter(map(known.__getitem__, found), dtype=np.int64 if len(known) > 2**31 else np.int32, count=len(found)))
-            new = [w.encode("utf-8", "surrogateescape") for w in list(known)[before:]]
-            if new:
-                more, places = replay_merges(new, table)
-                ids, starts = np.concatenate([ids, more]), np.concatenate([starts, places[1:] + starts[-1]])
-            first = 0
-            while first < len(numbered):  # about a million words at a time
-                last, size = first, 0
-                while last < len(numbered) and (last == first or size + len(numbered[last]) <= 1_000_000):
-                    size += len(numbered[last])
-                    last += 1
-                all_words = np.concatenate(numbered[first:last])
-                found_ids, counts = _gather(ids, starts, all_words)
-                text_ends = np.cumsum([len(x) for x in numbered[first:last]])
-                offsets = np.append(0, np.append(0, np.cumsum(counts))[text_ends]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found_ids))
+            for first, last, ids, ends in encoder.slices(batch.column(len(kept))):
+                column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(first, last - first) for k in range(len(kept))] + [column], names=[*kept, out])
-                first = last
 
     schema = df.select(kept).withColumn(out, F.array(F.lit(0))).schema
     return df.select(*kept, F.col(text).cast("binary").alias(text)).mapInArrow(run, schema)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """Replace ``ids`` by ``out``, the bytes that the tokens stand for, and ``ids_text``, the
-    ids in decimal joined by spaces."""
+    """Replace ``ids`` by ``out``, the bytes that the tokens stand for."""
     tokens = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     kept = [c for c in df.columns if c != ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_bytes, as_text = tokens.value, [str(i) for i in range(len(tokens.value))]
         for batch in batches:
-            lists = [x.values.to_numpy().tolist() if x.is_valid else [] for x in batch.column(len(kept))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(k) for k in range(len(kept))]
-                + [pa.array([b"".join(map(as_bytes.__getitem__, x)) for x in lists], pa.binary()),
-                   pa.array([" ".join(map(as_text.__getitem__, x)) for x in lists], pa.string())],
-                names=[*kept, out, "ids_text"])
+            found = [_joined(x.values.to_numpy(), tokens.value, b"") if x.is_valid else b"" for x in batch.column(len(kept))]
+            yield pa.RecordBatch.from_arrays([batch.column(k) for k in range(len(kept))] + [pa.array(found, pa.binary())], names=[*kept, out])
 
-    schema = df.select(kept).withColumns({out: F.lit(b""), "ids_text": F.lit("")}).schema
-    return df.select(*kept, ids).mapInArrow(run, schema)
+    return df.select(*kept, ids).mapInArrow(run, df.select(kept).withColumn(out, F.lit(b"")).schema)
+
+
+def _joined(ids: np.ndarray, pieces: list[bytes], between: bytes) -> bytes:
+    return between.join(map(pieces.__getitem__, ids.tolist()))
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document: number of tokens, digest of the ids, and digest of the text decoded from them."""
-    encoded = encode(docs.select("doc_id", "text"), ranks_path).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return decode(encoded, ranks_path).select(
-        "doc_id", "n_tokens", F.sha2(F.col("ids_text").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Per document: number of tokens, digest of the ids, and digest of the text decoded from them.
+
+    Each slice of texts is encoded, decoded and digested before the next, so ids and decoded texts
+    never leave the task that makes them."""
+    tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, as_text = Encoder(tokens.value), [b"%d" % i for i in range(len(tokens.value))]
+        for batch in batches:
+            for first, last, ids, ends in encoder.slices(batch.column(1)):
+                each = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+                digests = [[hashlib.sha256(_joined(x, pieces, between)).hexdigest() for x in each]
+                           for pieces, between in ((as_text, b" "), (tokens.value, b""))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(np.diff(ends)), *map(pa.array, digests)],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = docs.select("doc_id").withColumns({"n_tokens": F.lit(0).cast("long"), "ids_sha256": F.lit(""), "decoded_sha256": F.lit("")}).schema
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from kirana.llm.tables import saved, words
+from kirana.llm.tables import packed, saved, unpacked, words
 from kirana.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -184,7 +184,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its source's target and how many of its words the mix takes."""
     laid_out = saved(lay_out(read_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text"), "word-streams")
     wanted = saved(targets(laid_out), "mix-targets")
-    taken = mix(laid_out, deal_slots(wanted)).groupBy("source_no", "start").agg(F.sum("piece_words").alias("_taken"))
+    # Written out, so that Spark knows how large the slots are before it joins them.
+    taken = mix(laid_out, saved(deal_slots(wanted), "mix-slots")).groupBy("source_no", "start").agg(F.sum("piece_words").alias("_taken"))
     # Documents with words have a start of their own within their source.
     return (laid_out.join(wanted.drop("source_size"), "source_no").join(taken, ["source_no", "start"], "left").select(
         "doc_id", "size", "source_size", "target",
@@ -193,7 +194,6 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_text(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     """The mix as documents: each piece keeps its document's id, language and source."""
-    laid_out = saved(lay_out(docs), "word-streams")
-    slots = deal_slots(saved(targets(laid_out), "mix-targets"), block_words)
-    mixed = mix(laid_out, slots, "text", block_words)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    laid_out = saved(lay_out(packed(docs, "doc_id", "source", "text")), "word-streams")
+    slots = saved(deal_slots(saved(targets(laid_out), "mix-targets"), block_words), "mix-slots")
+    return unpacked(mix(laid_out, slots, "text", block_words), docs.columns, n_chars=F.length("text").cast("long"))

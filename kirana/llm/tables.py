@@ -28,6 +28,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), "")
 
 
+def packed(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one, ``_others``, so that none can clash with an
+    operator's own columns."""
+    return df.select(*used, F.struct(F.lit(0).alias("_"), *[F.col(c) for c in df.columns if c not in used]).alias("_others"))
+
+
+def unpacked(df: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The original ``columns`` of a packed table, with those that ``changed`` names set anew."""
+    inside = set(df.schema["_others"].dataType.names)
+    return df.select(*[changed[c].alias(c) if c in changed else F.col(f"_others.`{c}`") if c in inside else F.col(c) for c in columns])
+
+
 def offered(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     """A saved table of a few numbers per row, marked for broadcasting if it has at most
     ``most_rows`` rows; beyond that Spark shuffles both sides of the join.  The other side, often
