@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import byte_pairs, line_frequency, mixing, ngram_join, quality_rules
-from kirana.llm.tables import saved
+from kirana.llm.tables import packed, saved, unpacked
 from kirana.sources.tables import read_table
 
 
@@ -24,8 +24,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that their source repeats on many pages."""
-    cleaned = line_frequency.drop_boilerplate(docs, "source")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = line_frequency.drop_boilerplate(packed(docs, "source", "text"), "source")
+    return unpacked(cleaned, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
