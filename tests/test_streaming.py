@@ -13,6 +13,7 @@ from kirana.operators.intake import validate_signups
 from kirana.plans import intake as intake_jobs
 from kirana.plans import orders as order_jobs
 from kirana.sources.tables import read_table
+from kirana.streaming import late_rows
 from kirana.streaming import orders as order_stream
 from kirana.streaming import signups as signup_stream
 from kirana.streaming.orders import OrderBatchStream
@@ -95,3 +96,20 @@ def test_registered_streams_read_tables_stored_as_folders(spark, scratch):
         assert expected
         for folder in (FOLDER, scratch):
             assert canon(job(spark, folder).collect()) == expected
+
+
+def test_late_rows_are_found_across_restarts(spark, scratch):
+    """Many small runs give the rows of one run, none lost or doubled."""
+    sources = {s: f"in-{s}/*.parquet" for s in late_rows.SOURCES}
+    files = {s: _split_by_month(spark, s, scratch) for s in sources}
+    for upto in (1, 2, 2, 99):
+        for source, found in files.items():
+            _deliver(found, f"{scratch}/in-{source}", upto)
+        late_rows.LateRowStream(spark, f"{scratch}/out").start(scratch, sources, max_files=1).awaitTermination()
+    stream = late_rows.LateRowStream(spark, f"{scratch}/out")
+    before = stream.late().count()
+    stream.finish()
+    expected = canon(late_rows.late_batch_rows(spark, FOLDER).collect())
+    assert canon(stream.late().collect()) == expected and 0 < before <= len(expected)
+    stream.finish()
+    assert canon(stream.late().collect()) == expected
