@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.staging import staged
 from kirana.sources.tables import TableSpec
 
 
@@ -62,8 +63,9 @@ def flag_in_parent(child: DataFrame, child_key: Column, parent: DataFrame, paren
     sort-merge joins on their own.
     """
     wanted = child.select(child_key.alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    found = (parent.select(parent_key.alias("_k")).join(wanted, "_k", "inner").distinct()
-             .withColumn(flag, F.lit(True)))
+    # Written out, so that a key on most of the child's rows can be split over tasks.
+    found = staged(parent.select(parent_key.alias("_k")).join(wanted, "_k", "inner").distinct()
+                   .withColumn(flag, F.lit(True)), "found-keys")
     joined = child.withColumn("_k", child_key).join(found, "_k", "left")
     return joined.drop("_k").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -71,14 +73,13 @@ def flag_in_parent(child: DataFrame, child_key: Column, parent: DataFrame, paren
 def flag_repeated(df: DataFrame, keys: list[Column], flag: str) -> DataFrame:
     """Add boolean ``flag``: another row has the same (non-null) key values.
 
-    Counts are an aggregation joined back on the key, so an over-represented key
-    is counted map-side and its join can be split by adaptive skew handling.
+    An over-represented key is counted map-side; the repeated keys are written out
+    before they are joined back, so that Spark can split such a key over tasks.
     """
     names = [f"_k{i}" for i in range(len(keys))]
     keyed = df.withColumns({n: k for n, k in zip(names, keys)})
-    counts = (keyed.where(_all_not_null(names)).groupBy(*names)
-              .agg((F.count(F.lit(1)) > 1).alias(flag)))
-    joined = keyed.join(counts, names, "left")
+    repeated = staged(keyed.where(_all_not_null(names)).groupBy(*names).agg((F.count(F.lit(1)) > 1).alias(flag)).where(flag), "repeated-keys")
+    joined = keyed.join(repeated, names, "left")
     return joined.drop(*names).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

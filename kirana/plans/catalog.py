@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from kirana.functions.missing import MISSING_TOKENS, is_missing, null_if_missing, parse_bigint, parse_double
 from kirana.operators import imputation, profiling
+from kirana.operators.group_medians import fill_group_medians
+from kirana.operators.staging import staged
 from kirana.session import scratch_dir
 from kirana.sources.csv import read_csv_text, write_csv
 from kirana.sources.tables import read_table
@@ -86,8 +88,10 @@ def clean_catalog_job(raw: DataFrame, output_path: str | None = None,
                       approximate_median: bool = False) -> CatalogCleaning:
     """Run the cleaning job over a raw catalog and export it as CSV to ``output_path``.
 
-    Passes over the data: one aggregation for every missing count (before and,
-    by construction, after), the median, the CSV write and the duplicate count.
+    Beside it, ``<output_path>-report`` gets two small CSV tables: ``columns``, with the missing values
+    of each before and after cleaning, and ``totals``, with the duplicate rows and the final shape.
+    Passes over the data: one aggregation for every missing count, the median, the
+    CSV write and the duplicate count.
     """
     typed = type_catalog(raw)
     if approximate_median:
@@ -95,12 +99,17 @@ def clean_catalog_job(raw: DataFrame, output_path: str | None = None,
     else:
         median = imputation.exact_median(typed, MEDIAN_COLUMN)
     cleaned = fill_catalog(typed, median)
-    profile = profile_report(typed, median)
+    profile = staged(profile_report(typed, median).coalesce(1), "catalog-profile")
     counts = profile.agg(F.first("rows").alias("rows"), F.sum("missing_after").alias("m"),
                          F.count(F.lit(1)).alias("k")).first()
     if output_path is not None:
         write_csv(cleaned, output_path)
     duplicates = profiling.duplicate_count(cleaned).first()[0]
+    if output_path is not None:
+        report = f"{output_path.rstrip('/')}-report"
+        write_csv(profile.orderBy("position").coalesce(1), f"{report}/columns")
+        totals = {"rows": counts["rows"] or 0, "columns": len(cleaned.columns), "duplicate_rows": duplicates, "missing_cells": int(counts["m"] or 0)}
+        write_csv(cleaned.sparkSession.range(1).select(*[F.lit(v).cast("bigint").alias(k) for k, v in totals.items()]).coalesce(1), f"{report}/totals")
     return CatalogCleaning(cleaned=cleaned, discount_median=median, profile=profile,
                            duplicate_rows=duplicates, rows=counts["rows"] or 0,
                            columns=len(cleaned.columns), missing_cells=int(counts["m"] or 0),
@@ -108,31 +117,19 @@ def clean_catalog_job(raw: DataFrame, output_path: str | None = None,
 
 
 def profile_report(typed: DataFrame, median: float | None) -> DataFrame:
-    """Per column of the cleaned catalog, from one aggregation over the typed rows.
-
-    missing_after follows from missing_before and the fills: a filled text
-    column has no gap left, the discount none when a median exists, every other
-    column keeps its gaps (total_amount has one where either factor is missing).
-    """
-    before = {c: F.count_if(F.col(c).isNull()) for c in typed.columns}
-    before[DERIVED_COLUMN] = F.count_if(F.col("initial_price").isNull() | F.col("ratings_count").isNull())
+    """Per column of the cleaned catalog, from one aggregation: missing values before and after
+    cleaning, each counted where it stands (total_amount is missing where either factor is)."""
+    before = {c: F.col(c).isNull() for c in typed.columns}
+    before[DERIVED_COLUMN] = F.col("initial_price").isNull() | F.col("ratings_count").isNull()
     names = list(before)
-    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
-    types[DERIVED_COLUMN] = "double"
-    wide = typed.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[before[n].alias(f"_b{i}") for i, n in enumerate(names)])
-    structs = []
-    for i, n in enumerate(names):
-        b = F.col(f"_b{i}").cast("bigint")
-        if n in TEXT_FILL_COLUMNS or (n == MEDIAN_COLUMN and median is not None):
-            after = F.lit(0).cast("bigint")
-        else:
-            after = b
-        structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("column_name"),
-                                F.lit(types[n]).alias("data_type"), F.col("_rows").alias("rows"),
-                                b.alias("missing_before"), after.alias("missing_after"),
-                                (F.col("_rows") - after).alias("non_null_after")))
-    return wide.select(F.inline(F.array(*structs)))
+    cleaned = fill_catalog(typed.withColumns({f"_gap{i}": before[n] for i, n in enumerate(names)}), median)
+    types = dict(cleaned.dtypes)
+    wide = cleaned.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(f"_gap{i}").alias(f"_b{i}") for i in range(len(names))],
+                       *[F.count_if(F.col(n).isNull()).alias(f"_a{i}") for i, n in enumerate(names)])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("column_name"), F.lit(types[n]).alias("data_type"), F.col("_rows").alias("rows"),
+                 F.col(f"_b{i}").alias("missing_before"), F.col(f"_a{i}").alias("missing_after"),
+                 (F.col("_rows") - F.col(f"_a{i}")).alias("non_null_after")) for i, n in enumerate(names)])))
 
 
 def preview(cleaned: DataFrame, n: int = 5) -> DataFrame:
@@ -227,6 +224,12 @@ def impute_discount_median(spark: SparkSession, folder: str) -> DataFrame:
     return imputation.fill_median(typed, MEDIAN_COLUMN)
 
 
+def fill_numbers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing number filled with the median of its category, as prices and ratings differ between kinds of goods."""
+    return fill_group_medians(_typed(spark, folder).withColumn("ratings_count", F.col("ratings_count").cast("double")),
+                              "category", [*DOUBLE_COLUMNS, *BIGINT_COLUMNS])
+
+
 def fill_text_not_available(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["listing_code", *TEXT_FILL_COLUMNS]
     texts = _raw(spark, folder).select(*[null_if_missing(c).alias(c) for c in cols])
@@ -343,6 +346,13 @@ DEDUPED_CATALOG_SQL = f"SELECT DISTINCT * FROM ({CLEANED_CATALOG_SQL})"
 
 IMPUTED_DISCOUNT_SQL = f"SELECT listing_code, discount FROM ({CLEANED_CATALOG_SQL})"
 
+_NUMBERS = (*DOUBLE_COLUMNS, *BIGINT_COLUMNS)
+NUMBERS_FILLED_BY_CATEGORY_SQL = (
+    f"WITH t AS ({TYPED_CATALOG_SQL}), m AS (SELECT category, " + ", ".join(f"median({c}::DOUBLE) AS {c}" for c in _NUMBERS)
+    + " FROM t WHERE category IS NOT NULL GROUP BY category), w AS (SELECT " + ", ".join(f"median({c}::DOUBLE) AS {c}" for c in _NUMBERS) + " FROM t) SELECT "
+    + ", ".join(f"coalesce(t.{c}::DOUBLE, m.{c}, w.{c}) AS {c}" if c in _NUMBERS else f"t.{c}" for c in _RAW_COLUMNS)
+    + " FROM t LEFT JOIN m ON t.category = m.category CROSS JOIN w")
+
 FILLED_TEXT_SQL = ("SELECT listing_code, " + ", ".join(TEXT_FILL_COLUMNS)
                    + f" FROM ({CLEANED_CATALOG_SQL})")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators.layout import land_table, read_clustered, write_clustered
+from kirana.operators.two_way import part_bounds, write_two_way
 from kirana.plans.reports import WINDOW_FIRST_DAY, WINDOW_LAST_DAY
 from kirana.session import scratch_dir
 from kirana.sources.tables import PURCHASES, SHOP_TABLES, read_table
@@ -40,7 +41,7 @@ def cluster_shop_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[
     paths = {"purchases": f"{out}/purchases", "buyers": f"{out}/buyers", "products": f"{out}/products"}
     write_clustered(read_table(spark, folder, "purchases"), paths["purchases"], "status", "order_date")
     write_clustered(read_table(spark, folder, "buyers"), paths["buyers"], "state", "city")
-    write_clustered(read_table(spark, folder, "products"), paths["products"], "category")
+    write_clustered(read_table(spark, folder, "products"), paths["products"], "category", "product_id")
     return paths
 
 
@@ -66,3 +67,12 @@ def orders_in_window(spark: SparkSession, folder: str, clustered_path: str | Non
 
 
 ORDERS_IN_WINDOW_SQL = "SELECT * FROM purchases WHERE order_date BETWEEN DATE '2024-08-10' AND DATE '2024-08-25'"
+
+
+def two_way_layout(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchases so that searches by day alone and by customer alone skip most of them; returns what each part holds."""
+    path = out_dir or scratch_dir(spark, "purchases-two-way")
+    write_two_way(read_table(spark, folder, "purchases"), path, "order_date", "customer_id")
+    return part_bounds(spark, path, "order_date", "customer_id").select(
+        "part", "rows", F.col("first_order_date").alias("first_day"), F.col("last_order_date").alias("last_day"),
+        F.col("first_customer_id").alias("first_customer"), F.col("last_customer_id").alias("last_customer"))
