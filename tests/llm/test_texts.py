@@ -221,10 +221,43 @@ def test_perplexity_tells_prose_from_noise(spark):
     assert not kept[401] and not kept[402]
 
 
-def test_model_probabilities_sum_to_one():
-    import numpy as np
-    counts = np.random.default_rng(1).poisson(0.7, (5, 5, 5))
-    assert np.allclose(perplexity.kneser_ney(counts).sum(axis=-1), 1, atol=1e-5)
+def plain_model(texts):
+    """Interpolated modified Kneser-Ney over bytes, counted one n-gram at a time."""
+    size = perplexity.ORDER
+    padded = [b"\n" * (size - 1) + t.encode() for t in texts]
+    counts = [Counter(t[i:i + size] for t in padded for i in range(len(t) - size + 1))]
+    while size > 1:
+        size -= 1
+        counts.append(Counter(g[1:] for g in counts[-1]))
+    less = [[0, *perplexity.discounts(*(sum(n == k for n in c.values()) for k in (1, 2, 3, 4)))] for c in counts]
+
+    def p(gram, level=0):
+        if not gram:
+            return 1 / 256
+        after = {g: n for g, n in counts[level].items() if g[:-1] == gram[:-1]}
+        lower = p(gram[1:], level + 1)
+        if not after:
+            return lower
+        n, spared = after.get(gram, 0), sum(less[level][min(n, 3)] for n in after.values())
+        return (n - less[level][min(n, 3)] + spared * lower) / sum(after.values())
+    return p
+
+
+def test_perplexity_equals_a_plain_model(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aab é\n", k=rng.randrange(1, 60))) + "x" for _ in range(24)] + ["x", "日本 x", "aab " * 9]
+    df = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id bigint, lang string, text string")
+    half = {r[0]: r[1] for r in df.selectExpr("doc_id", "pmod(xxhash64(doc_id), 2)").collect()}
+    trusted = [i for i in range(len(texts)) if i % 3]
+    got = perplexity.classify(df, spark.createDataFrame([(i,) for i in trusted], "doc_id bigint")).collect()
+    models = [plain_model([texts[i] for i in trusted if half[i] != h]) for h in (0, 1)]
+    assert len(got) == len(texts)
+    for row in got:
+        data = b"\n" * (perplexity.ORDER - 1) + texts[row["doc_id"]].encode()
+        chances = [models[half[row["doc_id"]]](data[i:i + perplexity.ORDER]) for i in range(len(data) - perplexity.ORDER + 1)]
+        assert row["perplexity"] == pytest.approx(math.exp(-sum(map(math.log, chances)) / len(chances)), rel=1e-9)
+    for context in (b"\n\n\n\n", b"aab ", b"zzzz"):
+        assert sum(models[0](context + bytes([c])) for c in range(256)) == pytest.approx(1)
 
 
 def test_empty_tables(spark, docs):
