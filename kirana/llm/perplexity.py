@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from kirana.sources.tables import read_table
 
 ORDER = 5
 QUANTILE = 0.995
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 START = 10  # line breaks stand before each text
 HALF = 1 << 8 * ORDER  # added to the n-grams of the second half
 MOST_HELD = 2_000_000  # n-grams that a task gathers before it passes them on
@@ -53,6 +54,12 @@ def ngrams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return total
 
 
+def _different(grams: np.ndarray) -> np.ndarray:
+    """The different n-grams in order.  Numpy sorts when it counts, which is three times as fast here as
+    the hash table it takes otherwise."""
+    return np.unique(grams, return_counts=True)[0]
+
+
 def _added_up(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     different, which = np.unique(np.concatenate(grams), return_inverse=True)
     return different, np.bincount(which, np.concatenate(counts), len(different)).astype(np.int64)
@@ -72,7 +79,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, ends in chunks(batch.column(0)):
             lengths = np.diff(ends, prepend=0)
             found = ngrams(data, ends) + np.repeat(halves[first:last] * HALF, lengths)
-            asked = np.unique(found)
+            asked = _different(found)
             learnt, n = np.unique(found[np.repeat(trusted[first:last] == 1, lengths)], return_counts=True)
             grams += [asked, np.where(learnt < HALF, learnt + HALF, learnt - HALF)]
             counts += [np.zeros(len(asked), np.int64), n]
@@ -139,20 +146,18 @@ def _ask(block: pa.Table) -> pa.Table:
     found = np.zeros(0, np.int64)
     for column in block["text"].chunks:
         for _, _, data, ends in chunks(column):
-            found = np.union1d(found, ngrams(data, ends))
+            found = _different(np.append(found, ngrams(data, ends)))
     number = block["block"][0].as_py()
     return pa.table({"block": pa.array(np.full(len(found), number)), "half": pa.array(np.full(len(found), number % 2)), "gram": pa.array(found)})
 
 
 def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Perplexity per byte of each text of a block."""
-    grams, surprise = answers["gram"].to_numpy(), answers["surprise"].to_numpy()
-    order = np.argsort(grams)
-    grams, surprise = grams[order], surprise[order]
+    place_of, surprise = pd.Index(answers["gram"].to_numpy()), answers["surprise"].to_numpy()
     means = [np.zeros(0)]
     for column in block["text"].chunks:
         for _, _, data, ends in chunks(column):
-            sums = np.append(0.0, np.cumsum(surprise[np.searchsorted(grams, ngrams(data, ends))]))
+            sums = np.append(0.0, np.cumsum(surprise[place_of.get_indexer(ngrams(data, ends))]))
             lengths = np.diff(ends, prepend=0)
             means.append(np.where(lengths > 0, (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1), np.nan))
     return block.select(["key", "language"]).append_column("perplexity", pa.array(np.exp(np.concatenate(means)), from_pandas=True))
