@@ -17,7 +17,8 @@ applied.  A batch that passes under both bounds is applied; one that fails
 under the bound that favours it is refused; the rest wait for the next round.
 The earliest undecided batch always has no undecided predecessor, so every
 round decides at least one batch, and in practice almost all of them are
-decided in the first rounds.  Running stock per product is a chunked running
+decided in the first rounds.  A later round reads only what concerns the keys that
+undecided batches still touch.  Running stock per product is a chunked running
 sum, so the hot product is spread over many tasks; the statuses are written
 out every round, which cuts the lineage.  A last exact pass computes the
 violations of the refused batches against the state at their turn and checks
@@ -102,7 +103,7 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
     summary = static.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s").isNull()).alias("unknown")).first()
     unknown = summary["unknown"]
 
-    order_events, item_events, demand = _coupling_events(run, orders, lines, state)
+    order_events, item_events, demand = events = _coupling_events(run, orders, lines, state)
     run.has_order_events = not order_events.isEmpty()
     run.has_item_events = not item_events.isEmpty()
 
@@ -110,7 +111,7 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
     rounds = 0
     while unknown > 0:
         rounds += 1
-        verdict = _bounds(run, status, order_events, item_events, demand)
+        verdict = _bounds(run, status, *events)
         decided = status.join(verdict, "batch_id", "left").select(
             "batch_id", "pos",
             F.coalesce(F.col("s"), F.when(F.col("bad"), F.lit(0)).when(F.col("ok"), F.lit(1))).cast("int").alias("s"))
@@ -119,6 +120,8 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
         if left >= unknown:
             raise RuntimeError("batch decisions made no progress; inputs break an ordering assumption")
         unknown = left
+        if unknown:
+            events = _still_open(run, status, events, rounds)
 
     shortfalls = run.save(_shortfalls(run, status, demand), "shortfalls")
     violations = run.save(_exact_violations(run, status, static, orders, lines, order_events, item_events,
@@ -215,6 +218,18 @@ def _coupling_events(run: _Run, orders: DataFrame, lines: DataFrame, state: Shop
     return order_events, item_events, run.save(demand, "demand")
 
 
+def _still_open(run: _Run, status: DataFrame, events: tuple, rounds: int) -> tuple:
+    """The events that the next round needs, written out: those on keys that an undecided
+    batch touches, without the events of refused batches, which change nothing."""
+    live = status.where("s IS NULL OR s = 1").select("batch_id", F.col("s").isNull().alias("_open"))
+    kept = []
+    for rows, key, name in zip(events, ("order_id", "item_id", "product_id"), ("order-events", "item-events", "demand")):
+        alive = rows.join(live, "batch_id")
+        touched = alive.where("_open").select(key).distinct()
+        kept.append(run.save(alive.drop("_open").join(touched, key, "left_semi"), f"{name}-{rounds}"))
+    return tuple(kept)
+
+
 def _flags(status: DataFrame) -> DataFrame:
     s = F.col("s")
     return status.select("batch_id", (s == 1).alias("a"), F.coalesce(s == 1, F.lit(True)).alias("m"))

@@ -143,3 +143,23 @@ def test_dependent_batches(spark, scratch, chunk_rows):
     assert applied == {15, 1, 4, 5, 6, 8, 9, 12}
     assert run.purchases.count() == 1 + 7
     assert run.purchase_lines.count() == 1 + 8
+
+
+def test_long_chain_of_batches_reads_less_each_round(spark, scratch):
+    # Made-up batches: each adds an order and a line for the order of the batch before it, so each
+    # can be decided only after that one.  Batch 6 asks for more than is in stock, and all after it fall.
+    tables = _scenario()
+    orders_in = [(b, 300 + b, 1, dt.date(2025, 1, 1), "Pending", _money("5"), T0 + dt.timedelta(minutes=b)) for b in range(1, 11)]
+    lines_in = [(b, 3000 + b, 300 + b - 1 if b > 1 else 301, 12, 200 if b == 6 else 1, _money("10"), None,
+                 T0 + dt.timedelta(minutes=b)) for b in range(1, 11)]
+    tables["order_intake"] = pd.DataFrame(orders_in, columns=tables["order_intake"].columns)
+    tables["line_intake"] = pd.DataFrame(lines_in, columns=tables["line_intake"].columns)
+    f = _frames(spark, tables)
+    run = apply_order_batches(f["order_intake"], f["line_intake"],
+                              ShopState(f["buyers"], f["purchases"], f["purchase_lines"], f["products"]), f"{scratch}/w")
+    decisions, violations, stock = _outcome(run)
+    exp_decisions, exp_violations, exp_stock = simulate(**tables)
+    assert (decisions, violations, stock) == (sorted(exp_decisions), sorted(exp_violations), exp_stock)
+    assert [d[1] for d in decisions] == [True] * 5 + [False] * 5
+    read = [spark.read.parquet(f"{scratch}/w/order-events{f'-{r}' if r else ''}").count() for r in range(run.rounds)]
+    assert run.rounds > 3 and all(later < earlier for earlier, later in zip(read, read[1:]))
