@@ -12,7 +12,10 @@ their union.  The join cuts the global order into fragments and works on these:
    use both numbers.
 2. *Groups.*  Of the sets that share a key, the smallest is the key's pivot; all others
    are listed with it, once per pivot.  That is one row per set, not one per pair.
-3. *Overlaps.*  Each group is compared block by block, but for pairs that links already connect.  For each of ``FRAGMENTS`` ranges
+3. *Sketches.*  A set's sketch has one byte per fragment.  Each of the d elements in which linked sets
+   can differ spoils one fragment at most, so sets with fewer equal bytes cannot link.  Sets that
+   may link form new, smaller groups, named by their smallest set.  Only for these are texts moved.
+4. *Overlaps.*  Each group is compared block by block, but for pairs that links already connect.  For each of ``FRAGMENTS`` ranges
    of the global order the overlaps of all pairs in a block are counted separately, and
    summed per pair.  Only the links that join parts of a block are returned.
 
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm.components import connected_components
 from kirana.llm.shingles import scramble, text_shingles
-from kirana.llm.tables import offered, saved
+from kirana.llm.tables import joined_in_turns, offered, saved
 from kirana.sources.tables import read_table
 
 WORDS = 3
@@ -61,7 +64,7 @@ def fragment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     if not n:
         return np.zeros(0, np.int64)
     needed = _differences(n, percent) + 1
-    for level in sorted({_level(-(-n * percent // 100), percent), _level(n, percent)}):
+    for level in _levels(n, percent):
         fragment = elements >> np.uint64(64 - level) if level else np.zeros(n, np.uint64)
         starts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
         held = np.add.reduceat(scramble(elements ^ np.uint64(0x5851F42D4C957F2D)), starts)
@@ -73,6 +76,53 @@ def fragment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def fragment_sketch(elements: np.ndarray, percent: int) -> bytes:
+    """One byte for each fragment of a sorted set, 0 for an empty one, for each number of fragments that it uses."""
+    parts = []
+    for level in _levels(len(elements), percent) if len(elements) else []:
+        fragment = (elements >> np.uint64(64 - level) if level else np.zeros(len(elements), np.uint64)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
+        held = scramble(np.add.reduceat(scramble(elements ^ np.uint64(0x2545F4914F6CDD1D)), starts))
+        part = np.zeros(1 << level, np.uint8)
+        part[fragment[starts]] = held % np.uint64(255) + np.uint64(1)
+        parts.append(part.tobytes())
+    return b"".join(parts)
+
+
+def possible_groups(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[np.ndarray]:
+    """Indexes of sets that may link, directly or over others, in groups of two or more."""
+    levels = [_levels(int(n), percent) for n in sizes]
+    own = np.array([x[-1] for x in levels])
+    tables, row = {}, {}
+    for level in sorted({x for some in levels for x in some}):
+        there = [i for i, some in enumerate(levels) if level in some]
+        starts = [0 if levels[i][0] == level else 1 << levels[i][0] for i in there]
+        tables[level] = np.stack([np.frombuffer(sketches[i], np.uint8, 1 << level, start) for i, start in zip(there, starts)])
+        row[level] = np.full(len(sizes), -1)
+        row[level][there] = np.arange(len(there))
+    found, open_ = [], np.arange(len(sizes))
+    while len(open_) > 1:
+        group, at, open_ = [open_[0]], 0, open_[1:]
+        while at < len(group) and len(open_):
+            x, at = group[at], at + 1
+            smaller, larger = np.minimum(sizes[open_], sizes[x]), np.maximum(sizes[open_], sizes[x])
+            near = np.zeros(len(open_), bool)
+            for level in levels[x]:
+                some = np.flatnonzero((100 * smaller >= percent * larger) & (np.minimum(own[open_], own[x]) == level))
+                equal = np.count_nonzero(tables[level][row[level][open_[some]]] == tables[level][row[level][x]], axis=1)
+                near[some] = equal >= (1 << level) - _differences(smaller[some], percent)
+            group.extend(open_[near])
+            open_ = open_[~near]
+        if len(group) > 1:
+            found.append(np.array(group))
+    return found
+
+
+def _levels(n: int, percent: int) -> list[int]:
+    """The levels of all pairs that a set of ``n`` can be in."""
+    return sorted({_level(-(-n * percent // 100), percent), _level(n, percent)})
+
+
 def _differences(n: int, percent: int) -> int:
     """The most elements in which a set of ``n`` can differ from one that it links with."""
     return n * (100 - percent) // percent
@@ -86,24 +136,26 @@ def _level(n: int, percent: int) -> int:
 
 
 def describe_sets(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``signature`` and ``keys`` for every document."""
+    """``key``, ``n_shingles``, ``signature``, ``keys`` and ``sketch`` for every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, keys = [], [], []
+            sizes, signatures, keys, sketches = [], [], [], []
             for found in text_shingles(batch.column(1), words):
                 elements = np.unique(found)
                 sizes.append(len(elements))
                 signatures.append(set_signature(elements))
                 keys.append(fragment_keys(elements, percent))
+                sketches.append(fragment_sketch(elements, percent))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), lists],
-                names=[key, "n_shingles", "signature", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), lists, pa.array(sketches, pa.binary())],
+                names=[key, "n_shingles", "signature", "keys", "sketch"])
 
     schema = docs.select(key).withColumns({
-        "n_shingles": F.lit(0).cast("long"), "signature": F.lit(0).cast("long"), "keys": F.array(F.lit(0).cast("long"))}).schema
+        "n_shingles": F.lit(0).cast("long"), "signature": F.lit(0).cast("long"), "keys": F.array(F.lit(0).cast("long")),
+        "sketch": F.lit(b"")}).schema
     return docs.select(key, text).mapInArrow(run, schema)
 
 
@@ -162,21 +214,40 @@ def joining_links(sets: list[np.ndarray], percent: int, split: int = 0) -> list[
     return links
 
 
+def in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets of each group, cut into blocks by its size: every two blocks, ``_low`` and ``_high``, meet once."""
+    blocks = members.join(classes, "signature").groupBy("pivot").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("_blocks"))
+    placed = members.join(blocks, "pivot").withColumn("_own", F.pmod(F.xxhash64("signature"), F.col("_blocks")))
+    placed = placed.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    return placed.select("pivot", "signature", "_own", F.least("_own", "_with").alias("_low"), F.greatest("_own", "_with").alias("_high"))
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between signatures that hold all linked classes together."""
     keyed = sets.where("n_shingles > 0").select("signature", F.explode("keys").alias("fragment"))
     shared = keyed.groupBy("fragment").agg(F.min("signature").alias("pivot"), F.max("signature").alias("_last")).where("pivot != _last")
     shared = saved(shared.select("fragment", "pivot"), "shared-fragments")
-    members = keyed.join(offered(shared), "fragment").select("pivot", "signature").distinct()
-    members = saved(members, "candidate-groups")
-    # One document stands for each class; the size of a group decides into how many blocks it is cut.
-    chosen = sets.join(members.select("signature").distinct(), "signature", "left_semi").groupBy("signature", "n_shingles").agg(F.min(key).alias(key))
+    members = joined_in_turns(keyed, shared, "fragment", ["pivot", "signature"])
+    members = saved(members.distinct(), "candidate-groups")
+    # One document stands for each class.
+    chosen = sets.join(members.select("signature").distinct(), "signature", "left_semi").groupBy("signature", "n_shingles").agg(
+        F.min(key).alias(key), F.first("sketch").alias("sketch"))
     chosen = saved(chosen, "candidate-classes")
-    blocks = members.join(chosen, "signature").groupBy("pivot").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("_blocks"))
-    placed = members.join(blocks, "pivot").withColumn("_own", F.pmod(F.xxhash64("signature"), F.col("_blocks")))
-    placed = placed.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-    placed = placed.select("pivot", "signature", "_own", F.least("_own", "_with").alias("_low"), F.greatest("_own", "_with").alias("_high"))
+
+    def sift(table: pa.Table) -> pa.Table:
+        names = table.column("signature").to_numpy()
+        groups = possible_groups(table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist(), percent)
+        pivots = [np.full(len(group), names[group].min()) for group in groups]
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"pivot": np.concatenate(pivots or none), "signature": np.concatenate([names[group] for group in groups] or none)})
+
+    sketched = in_blocks(members, chosen).join(chosen.select("signature", "n_shingles", "sketch"), "signature")
+    sifted = sketched.select("pivot", "_low", "_high", "signature", "n_shingles", "sketch").groupBy("pivot", "_low", "_high").applyInArrow(
+        sift, "pivot bigint, signature bigint")
+    members = saved(sifted.distinct(), "sifted-groups")
+    chosen = saved(chosen.drop("sketch").join(members.select("signature").distinct(), "signature", "left_semi"), "sifted-classes")
+    placed = in_blocks(members, chosen)
     texts = docs.select(key, text).join(offered(chosen.select(key, "signature")), key)
 
     def compare(table: pa.Table) -> pa.Table:

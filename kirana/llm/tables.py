@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,20 @@ def offered(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most_rows else table
 
 
+def joined_in_turns(rows: DataFrame, table: DataFrame, key: str, columns: list[str], most_rows: int = 2_000_000) -> DataFrame:
+    """The distinct ``columns`` of ``rows`` joined with a saved table of a few numbers per row.
+
+    The table is broadcast in parts of about ``most_rows`` rows, one after the other, so the far
+    more numerous ``rows`` are read again for each part but never shuffled."""
+    turns = -(-table.count() // most_rows) or 1
+    if turns == 1:
+        return rows.join(F.broadcast(table), key).select(*columns).distinct()
+    part = F.pmod(F.hash(key), F.lit(turns))
+    found = [saved(rows.where(part == i).join(F.broadcast(table.where(part == i)), key).select(*columns).distinct(), "joined-part")
+             for i in range(turns)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def given_back(rows: DataFrame, table: DataFrame, key: str, copies: str) -> DataFrame:
     """``rows`` with the columns of ``table``, which has one row for each ``key`` among them and in
     ``copies`` how many rows share it.

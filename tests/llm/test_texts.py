@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from kirana.llm import byte_pairs, fingerprints, line_frequency, ngram_join, perplexity, quality_rules
+from kirana.llm import byte_pairs, fingerprints, line_frequency, ngram_join, perplexity, quality_rules, tables
 from kirana.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _words string, size string, shard string"
@@ -183,6 +183,33 @@ def test_links_hold_together_what_all_links_would(monkeypatch, split, batch):
     assert got <= linked and len(got) < len(linked) and parts(got) == parts(linked)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_part_unrelated_sets_and_keep_every_link(percent):
+    random.seed(percent)
+    passage = [random.getrandbits(64) for _ in range(30)]
+    sets = []
+    for _ in range(60):  # families of sets of all sizes, all with one passage in common
+        base = passage + [random.getrandbits(64) for _ in range(random.choice([1, 8, 60, 300, 900]))]
+        for _ in range(3):
+            changed = random.randrange(len(base) * (100 - percent) // 100 + 1)
+            sets.append(np.unique(np.array(base[changed:] + [random.getrandbits(64) for _ in range(random.randrange(changed + 1))], np.uint64)))
+    sizes = np.array([len(s) for s in sets])
+    groups = ngram_join.possible_groups(sizes, [ngram_join.fragment_sketch(s, percent) for s in sets], percent)
+    group_of = {int(x): g for g, group in enumerate(groups) for x in group}
+    for x, y in ((x, y) for x in range(len(sets)) for y in range(x)):
+        common = len(np.intersect1d(sets[x], sets[y]))
+        if 100 * common >= percent * (sizes[x] + sizes[y] - common):
+            assert group_of[x] == group_of[y]
+    assert all(len({x // 3 for x in group.tolist()}) == 1 for group in groups if sizes[group].min() > 90)
+
+
+def test_a_table_joined_in_parts_misses_nothing(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS k", "id AS v")
+    table = tables.saved(spark.range(0, 1000, 3).selectExpr("id AS k", "-id AS w"), "joined-table")
+    got = tables.joined_in_turns(rows, table, "k", ["v", "w"], most_rows=50)
+    assert sorted(map(tuple, got.collect())) == [(v, -(v % 1000)) for v in range(3000) if v % 1000 % 3 == 0]
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
