@@ -27,7 +27,7 @@ that no applied batch breaks a rule.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -92,10 +92,17 @@ def apply_order_batches(order_rows: DataFrame, line_rows: DataFrame, state: Shop
 
     firsts = (order_rows.select("batch_id", "received_at").unionByName(line_rows.select("batch_id", "received_at"))
               .groupBy("batch_id").agg(F.min("received_at").alias("first_at")))
-    positions = dense_positions(firsts, ["first_at", "batch_id"]).select("batch_id", "pos")
-
-    orders = run.save(_flag_orders(order_rows.join(positions, "batch_id"), state), "orders")
-    lines = run.save(_flag_lines(line_rows.join(positions, "batch_id"), orders, state), "lines")
+    positions = run.save(dense_positions(firsts, ["first_at", "batch_id"]).select("batch_id", "pos"), "positions")
+
+    # Each flag reads the incoming rows again, so these are written out with their positions first.
+    order_rows = run.save(order_rows.join(positions, "batch_id"), "incoming-orders")
+    line_rows = run.save(line_rows.join(positions, "batch_id"), "incoming-lines")
+    # Orders and lines both ask for known orders; the table of all orders is read once for both.
+    asked = order_rows.select("order_id").unionByName(line_rows.select("order_id")).distinct()
+    known = run.save(state.purchases.select("order_id").join(asked, "order_id", "left_semi").distinct(), "known-orders")
+    checked = replace(state, purchases=known)
+    orders = run.save(_flag_orders(order_rows, checked), "orders")
+    lines = run.save(_flag_lines(line_rows, orders, checked), "lines")
     static_bad = _any([F.col(r) > 0 for r in _STATIC_RULES])
     static = run.save(_static_counts(orders.select("batch_id", "pos").unionByName(lines.select("batch_id", "pos"))
                                      .distinct(), orders, lines)

@@ -163,3 +163,19 @@ def test_long_chain_of_batches_reads_less_each_round(spark, scratch):
     assert [d[1] for d in decisions] == [True] * 5 + [False] * 5
     read = [spark.read.parquet(f"{scratch}/w/order-events{f'-{r}' if r else ''}").count() for r in range(run.rounds)]
     assert run.rounds > 3 and all(later < earlier for earlier, later in zip(read, read[1:]))
+
+
+def test_known_orders_are_read_once_for_orders_and_lines(spark, scratch):
+    frames = _frames(spark, _scenario())
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    known = frames["purchases"]
+    state = ShopState(buyers=frames["buyers"], purchases=known.mapInArrow(counted, known.schema),
+                      purchase_lines=frames["purchase_lines"], products=frames["products"])
+    apply_order_batches(frames["order_intake"], frames["line_intake"], state, f"{scratch}/once")
+    assert read.value == known.count()
