@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from conftest import duck_for, table_folder
+from kirana.operators import pairs
 from kirana.operators.pairs import pair_counts
 from kirana.plans import baskets, reports
 
@@ -24,6 +25,16 @@ def test_pairs_with_one_very_large_order(spark):
     assert found[(5, 9)] == (3, 4, 3)
 
 
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TASK_ROWS", 500)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(6000).selectExpr("id DIV 4 AS o", "id AS p")
+    got = pair_counts(rows, "o", "p")
+    assert got.count() == 1500 * 6 and got.where("together != 1 OR groups_a != 1 OR groups_b != 1").isEmpty()
+    assert len(got.inputFiles()) > 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_totals_are_divided_by_worth(spark):
     totals = spark.createDataFrame([(1, 90.0), (1, 90.0), (2, 50.0), (3, 7.0), (None, 4.0)], "k long, total double")
     parts = spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0), (1, "b", 4.0), (1, None, 3.0), (2, "a", 0.0), (9, "a", 5.0)], "k long, part string, worth double")
